@@ -27,9 +27,11 @@ def _col(c: Column | str) -> Column:
 def parse_us_date(text: Column | str) -> Column:
     """`M/d/yyyy` text to a date; other text, impossible calendar dates and null give null."""
     text = _col(text)
-    month = F.regexp_extract(text, US_DATE_PATTERN, 1).try_cast("int")
-    day = F.regexp_extract(text, US_DATE_PATTERN, 2).try_cast("int")
-    year = F.regexp_extract(text, US_DATE_PATTERN, 3).try_cast("int")
+    # One shape match, then the three parts by a plain split (cheaper than three extractions).
+    parts = F.split(text, "/")
+    month = F.get(parts, 0).try_cast("int")
+    day = F.get(parts, 1).try_cast("int")
+    year = F.get(parts, 2).try_cast("int")
     leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
     days_in_month = (
         F.when(month == 2, F.when(leap, 29).otherwise(28))

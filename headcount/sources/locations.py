@@ -1,6 +1,6 @@
 """Where jobs write their tables, checkpoints and stream progress.
 
-Nothing here names a machine-local folder: output goes under `headcount.tables.dir` when set,
+Nothing here names a machine-local folder: output goes under `spark.headcount.tables.dir` when set,
 else under Spark's warehouse folder; stream progress goes under
 `spark.sql.streaming.checkpointLocation` when set, else beside the tables. On a cluster both
 point at shared storage.
@@ -13,7 +13,7 @@ import os
 
 from pyspark.sql import SparkSession
 
-TABLES_DIR_CONF = "headcount.tables.dir"
+TABLES_DIR_CONF = "spark.headcount.tables.dir"
 
 
 def _join(root: str, *parts: str) -> str:

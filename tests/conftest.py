@@ -34,7 +34,7 @@ def spark(scratch):
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
-        .config("headcount.tables.dir", f"{scratch}/tables")
+        .config("spark.headcount.tables.dir", f"{scratch}/tables")
         .config("spark.sql.streaming.checkpointLocation", f"{scratch}/checkpoints")
         .getOrCreate()
     )

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Month/day/four-digit year; month and day with or without a leading zero.
-US_DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+# Month/day/four-digit year; month and day with or without a leading zero; year 0000 is not a
+# calendar year.
+US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}$"
 # A whole number, optionally signed, with surrounding spaces.
 WHOLE_NUMBER_PATTERN = r"^ *[+-]?[0-9]+ *$"
 # A plain decimal number (no thousands separator, currency sign or exponent), with
@@ -25,27 +26,25 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_us_date(text: Column | str) -> Column:
-    """`M/d/yyyy` text to a date; other text, impossible calendar dates and null give null."""
+    """`M/d/yyyy` text to a date; other text, impossible calendar dates and null give null.
+
+    One shape match, then the parts go to `try_make_timestamp_ntz`, which returns null for an
+    impossible date (2/30/2019) whatever the session's ANSI setting. Each part is referenced
+    once, so the expression stays cheap where Spark does not share common subexpressions
+    (filter conditions).
+    """
     text = _col(text)
-    # One shape match, then the three parts by a plain split (cheaper than three extractions).
     parts = F.split(text, "/")
-    month = F.get(parts, 0).try_cast("int")
-    day = F.get(parts, 1).try_cast("int")
-    year = F.get(parts, 2).try_cast("int")
-    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
-    days_in_month = (
-        F.when(month == 2, F.when(leap, 29).otherwise(28))
-        .when(month.isin(4, 6, 9, 11), 30)
-        .otherwise(31)
-    )
-    valid = (
-        text.rlike(US_DATE_PATTERN)
-        & (year >= 1)
-        & month.between(1, 12)
-        & (day >= 1)
-        & (day <= days_in_month)
+    zero = F.lit(0)
+    made = F.try_make_timestamp_ntz(
+        F.get(parts, 2).try_cast("int"),
+        F.get(parts, 0).try_cast("int"),
+        F.get(parts, 1).try_cast("int"),
+        zero,
+        zero,
+        zero,
     )
-    return F.when(valid, F.make_date(year, month, day))
+    return F.when(text.rlike(US_DATE_PATTERN), made.cast("date"))
 
 
 def parse_whole_number(text: Column | str, type_name: str = "int") -> Column:

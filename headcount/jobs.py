@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from headcount.operators import duplicates, quality
 from headcount.plans import reconcile, reports, roster
-from headcount.plans.suite import run_report_suite
+from headcount.plans.suite import run_concurrently, run_report_suite
 from headcount.sources import locations, readers, snapshots, typed
 from headcount.sources.writers import write_table
 from headcount.streaming import aggregates, ingest, roster_merge
@@ -264,14 +264,19 @@ def position_pay_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _suite(spark: SparkSession, data_dir: str, employees: DataFrame, name: str) -> DataFrame:
     base = locations.output_dir(spark, data_dir, name)
-    inputs = {
-        "employees": write_table(typed.type_employees(employees), f"{base}/inputs/employees"),
-        "recruiting_costs": write_table(
-            typed_costs(spark, data_dir), f"{base}/inputs/recruiting_costs"
-        ),
-        "salary_grid": write_table(typed_grid(spark, data_dir), f"{base}/inputs/salary_grid"),
+    sources = {
+        "employees": lambda: typed.type_employees(employees),
+        "recruiting_costs": lambda: typed_costs(spark, data_dir),
+        "salary_grid": lambda: typed_grid(spark, data_dir),
     }
-    return run_report_suite(spark, inputs, f"{base}/reports")
+    # Each input is typed and written once; every report then reads only its columns.
+    written = run_concurrently(
+        [
+            (lambda name=name, make=make: write_table(make(), f"{base}/inputs/{name}"))
+            for name, make in sources.items()
+        ]
+    )
+    return run_report_suite(spark, dict(zip(sources, written)), f"{base}/reports")
 
 
 def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:

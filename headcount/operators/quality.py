@@ -51,17 +51,33 @@ def parse_audit(raw: DataFrame) -> DataFrame:
     return counts.select(F.inline(rows))
 
 
+def has_bad_value(columns=QUARANTINE_COLUMNS) -> Column:
+    """True where any of the columns is present but unreadable (never null)."""
+    checks = [unparsed(c) for c in columns]
+    out = checks[0]
+    for check in checks[1:]:
+        out = out | check
+    return out
+
+
 def bad_value_flags(columns=QUARANTINE_COLUMNS) -> Column:
-    """Names of the columns whose value is present but unreadable, in the given order."""
-    names = F.array(*[F.when(unparsed(c), F.lit(c)) for c in columns])
-    return F.filter(names, lambda x: x.isNotNull())
+    """Names of the columns whose value is present but unreadable, in the given order.
+
+    Built by concatenating one-element arrays, which stays inside generated code (a lambda
+    filter over the array would be evaluated row by row outside it).
+    """
+    none = F.array().cast("array<string>")
+    return F.concat(*[F.when(unparsed(c), F.array(F.lit(c))).otherwise(none) for c in columns])
 
 
 def split_bad_rows(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw rows into (clean raw rows, bad raw rows with a `bad_columns` array)."""
-    flagged = raw.withColumn("bad_columns", bad_value_flags())
-    bad = flagged.where(F.size("bad_columns") > 0)
-    clean = flagged.where(F.size("bad_columns") == 0).drop("bad_columns")
+    """Split raw rows into (clean raw rows, bad raw rows with a `bad_columns` array).
+
+    Rows are split on a plain boolean; the array of failing column names is built only for
+    the bad rows.
+    """
+    bad = raw.where(has_bad_value()).withColumn("bad_columns", bad_value_flags())
+    clean = raw.where(~has_bad_value())
     return clean, bad
 
 

@@ -67,15 +67,24 @@ def hires_by_month(employees: DataFrame) -> DataFrame:
 def active_by_seniority(employees: DataFrame, status: str = ACTIVE_STATUS) -> DataFrame:
     """Rows with exactly the active status, earliest hire first (undated rows first).
 
-    The sort carries the employee number and stamp as tie-breakers: many rows sharing one
-    hire date (or no date) can then be split across range partitions instead of one task.
+    The sort carries tie-breakers (employee number, stamp, then the row's position in the
+    scan): many rows sharing one hire date (or no date), even exact copies of one row, can then
+    be split across range partitions instead of landing in one task.
     """
     return (
         employees.where(F.col("status") == F.lit(status))
+        .select(
+            "employee_name",
+            "hire_date",
+            "employee_number",
+            "exported_at",
+            F.monotonically_increasing_id().alias("_row"),
+        )
         .orderBy(
             F.col("hire_date").asc_nulls_first(),
             F.col("employee_number").asc(),
             F.col("exported_at").asc(),
+            F.col("_row").asc(),
         )
         .select("employee_name", F.col("hire_date").alias("employed_since"))
     )

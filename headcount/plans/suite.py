@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -15,8 +17,26 @@ SUITE_RESULT = T.StructType(
 )
 
 
+T_ = TypeVar("T_")
+
+
+def run_concurrently(tasks: Sequence[Callable[[], T_]], max_parallel: int = 4) -> list[T_]:
+    """Run independent Spark actions from several threads; results in task order.
+
+    Spark schedules jobs submitted from different threads side by side, so small jobs (one
+    report each) keep the cluster busy instead of queueing behind each other.
+    """
+    if max_parallel <= 1 or len(tasks) <= 1:
+        return [task() for task in tasks]
+    with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+        return list(pool.map(lambda task: task(), tasks))
+
+
 def run_report_suite(
-    spark: SparkSession, inputs: Mapping[str, DataFrame], out_dir: str
+    spark: SparkSession,
+    inputs: Mapping[str, DataFrame],
+    out_dir: str,
+    max_parallel: int = 4,
 ) -> DataFrame:
     """Run the eleven reports over the given typed inputs; return (report, rows written).
 
@@ -25,9 +45,15 @@ def run_report_suite(
     part files follow the sort's range partitions). Row counts are read back from the written
     files' metadata, so they describe exactly what was written.
     """
-    counts = []
-    for name, report, needs in SUITE:
-        path = f"{out_dir.rstrip('/')}/{name}"
-        written = write_table(report(*[inputs[n] for n in needs]), path)
-        counts.append((name, written.count()))
+
+
+    def task(name, report, needs):
+        def run():
+            path = f"{out_dir.rstrip('/')}/{name}"
+            written = write_table(report(*[inputs[n] for n in needs]), path)
+            return name, written.count()
+
+        return run
+
+    counts = run_concurrently([task(*item) for item in SUITE], max_parallel)
     return spark.createDataFrame(counts, SUITE_RESULT)

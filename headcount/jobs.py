@@ -87,11 +87,16 @@ def quarantine_bad_employee_rows(spark: SparkSession, data_dir: str) -> DataFram
     Returns the quarantined rows as written.
     """
     clean, bad = quality.split_bad_rows(raw_employees(spark, data_dir))
-    write_table(
-        typed.type_employees(clean),
-        locations.output_dir(spark, data_dir, "typed", "employees_clean"),
+    clean_dir = locations.output_dir(spark, data_dir, "typed", "employees_clean")
+    bad_dir = locations.output_dir(spark, data_dir, "quarantine", "employees")
+    # Two independent map-only writes, submitted side by side.
+    _, quarantined = run_concurrently(
+        [
+            lambda: write_table(typed.type_employees(clean), clean_dir),
+            lambda: write_table(bad, bad_dir),
+        ]
     )
-    return write_table(bad, locations.output_dir(spark, data_dir, "quarantine", "employees"))
+    return quarantined
 
 
 def exact_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:

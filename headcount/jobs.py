@@ -318,7 +318,7 @@ def roster_merge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     table = locations.output_dir(spark, data_dir, "stream", "roster")
     checkpoint = locations.stream_checkpoint(spark, data_dir, "roster_merge")
     roster_merge.start_roster_merge(_stream(spark, data_dir), table, checkpoint).awaitTermination()
-    return snapshots.read_snapshot(spark, table)
+    return roster_merge.read_roster(spark, table)
 
 
 def _stream_result(spark, data_dir, name, aggregate, finish=None) -> DataFrame:

@@ -74,10 +74,15 @@ def run_twice(spark, files, scratch, start):
 
 def test_roster_merge_survives_restart_and_replay(spark, export_files, odd_dir, scratch):
     table = run_twice(spark, export_files, scratch, roster_merge.start_roster_merge)
-    got = snapshots.read_snapshot(spark, table)
+    got = roster_merge.read_roster(spark, table)
     want = roster.current_roster(jobs.raw_employees(spark, odd_dir))
     assert got.columns == list(RAW_EMPLOYEE_COLUMNS)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    # A compacted snapshot reads back the same roster.
+    compacted = roster_merge.compact_roster(spark, table)
+    assert compacted.exceptAll(want).count() == 0 and want.exceptAll(compacted).count() == 0
+    again = roster_merge.read_roster(spark, table)
+    assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0
 
 
 def test_ingest_is_exactly_once(spark, export_files, odd_dir, scratch):

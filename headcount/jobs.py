@@ -264,6 +264,17 @@ def position_pay_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.position_pay_headcount(typed_employees(spark, data_dir))
 
 
+def pay_within_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees below, within and above each position's hourly band."""
+    return reports.pay_within_band(typed_employees(spark, data_dir), typed_grid(spark, data_dir))
+
+
+def turnover_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headcount, leavers and turnover per department and year, from the current roster."""
+    current = roster.current_roster(raw_employees(spark, data_dir))
+    return reports.turnover_by_year(typed.type_employees(current))
+
+
 # Suites --------------------------------------------------------------------------------
 
 

@@ -285,3 +285,73 @@ SUITE = (
     ("pay_vs_salary_grid", pay_vs_salary_grid, ("employees", "salary_grid")),
     ("positions_off_grid", positions_off_grid, ("employees", "salary_grid")),
 )
+
+
+def pay_within_band(employees: DataFrame, grid: DataFrame) -> DataFrame:
+    """Per grid row, how many paid employee rows of its position sit below, within and above
+    its hourly band (position matched exactly; all statuses and repeats counted).
+
+    Employee rows are first reduced to counts per (position, pay) map-side, so the join with
+    the grid sees distinct pay values per position rather than employee rows. A grid position
+    with two band rows gives two output rows. A null bound counts no row on its side, and
+    `within_band` needs both bounds.
+    """
+    pay = F.col("pay_rate")
+    per_pay = (
+        employees.where(pay.isNotNull() & F.col("position").isNotNull())
+        .groupBy("position", "pay_rate")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
+    bands = grid.select(
+        F.monotonically_increasing_id().alias("_band"), "position", "hourly_min", "hourly_max"
+    )
+    low, high, rows = F.col("hourly_min"), F.col("hourly_max"), F.col("_rows")
+    joined = bands.join(per_pay, "position", "left")
+
+    def rows_where(condition):
+        return F.coalesce(F.sum(F.when(condition, rows)), F.lit(0)).cast("bigint")
+
+    return (
+        joined.groupBy("_band", "position", "hourly_min", "hourly_max")
+        .agg(
+            rows_where(pay.isNotNull()).alias("paid_employees"),
+            rows_where(pay < low).alias("below_band"),
+            rows_where((pay >= low) & (pay <= high)).alias("within_band"),
+            rows_where(pay > high).alias("above_band"),
+        )
+        .drop("_band")
+    )
+
+
+def turnover_by_year(roster: DataFrame) -> DataFrame:
+    """Per department and calendar year: headcount at the start and end of the year, leavers
+    in the year, and turnover = leavers / mean of the two headcounts.
+
+    Takes one typed row per employee (the current roster). An employee counts at a year's
+    start when hired before January 1 and not terminated before it, at its end when hired by
+    December 31 and not terminated by then. Each employee expands to the years from their hire
+    year to their termination year (or to the last year with a hire or termination), so the
+    work is linear in employees and the aggregate combines map-side.
+    """
+    hire, term = F.col("hire_date"), F.col("termination_date")
+    dated = roster.where(hire.isNotNull()).select("department", "hire_date", "termination_date")
+    last_year = dated.select(
+        F.greatest(F.max(F.year(hire)), F.max(F.year(term))).alias("y")
+    ).scalar()
+    spans = dated.withColumn(
+        "year",
+        F.explode(
+            F.sequence(F.year(hire), F.greatest(F.year(hire), F.coalesce(F.year(term), last_year)))
+        ),
+    )
+    start = F.make_date(F.col("year"), F.lit(1), F.lit(1))
+    end = F.make_date(F.col("year"), F.lit(12), F.lit(31))
+    per_year = spans.groupBy("department", "year").agg(
+        F.count_if((hire < start) & (term.isNull() | (term >= start))).alias("headcount_start"),
+        F.count_if((hire <= end) & (term.isNull() | (term > end))).alias("headcount_end"),
+        F.count_if(F.year(term) == F.col("year")).alias("leavers"),
+    )
+    mean_headcount = (F.col("headcount_start") + F.col("headcount_end")) / F.lit(2.0)
+    return per_year.withColumn(
+        "turnover", F.when(mean_headcount > 0, F.col("leavers") / mean_headcount)
+    ).withColumnRenamed("year", "calendar_year")

@@ -127,3 +127,21 @@ def test_reports_launch_no_job_when_built(spark, emp, costs, grid):
         inputs = {"employees": emp, "recruiting_costs": costs, "salary_grid": grid}
         report(*[inputs[n] for n in needs])
     assert len(tracker.getJobIdsForGroup(None)) == before
+
+
+def test_pay_within_band(emp, grid):
+    got = sorted(rows(reports.pay_within_band(emp, grid)))
+    assert got == [("Chief", 30.0, 50.0, 0, 0, 0, 0), ("Tech", 15.0, 25.0, 2, 0, 2, 0)]
+
+
+def test_turnover_by_year(emp):
+    got = {(r[0], r[1]): tuple(r[2:]) for r in rows(reports.turnover_by_year(emp))}
+    assert got[("Ops", 2010)] == (0, 2, 0, 0.0)
+    assert got[("Ops", 2011)] == (2, 2, 1, 0.5)
+    assert got[("Ops", 2012)] == (2, 2, 0, 0.0)
+    assert got[("Ops", 2013)][:3] == (2, 1, 1)
+    assert got[("Ops", 2013)][3] == pytest.approx(2 / 3)
+    assert got[("IT", 2011)] == (0, 0, 1, None)  # termination before hire: no headcount
+    assert got[("Sales", 2012)] == (0, 1, 0, 0.0)
+    assert got[("Sales", 2013)] == (1, 1, 0, 0.0)
+    assert len(got) == 7

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 _PREFIX = "v="
 
 
-def _fs_and_path(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop filesystem holding `path`, the path object, and the JVM view (for listing)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
@@ -20,7 +21,7 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
     """Version numbers whose write has committed, ascending."""
-    fs, root, jvm = _fs_and_path(spark, table_dir)
+    fs, root, jvm = hadoop_fs(spark, table_dir)
     if not fs.exists(root):
         return []
     versions = []

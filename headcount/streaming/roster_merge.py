@@ -73,7 +73,7 @@ def start_roster_merge(
 
 
 def _committed_batches(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
-    fs, root, jvm = snapshots._fs_and_path(spark, _changes_dir(table_dir))
+    fs, root, jvm = snapshots.hadoop_fs(spark, _changes_dir(table_dir))
     if not fs.exists(root):
         return []
     out = []

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from headcount.operators import duplicates, quality
 from headcount.plans import reconcile, reports, roster
 from headcount.plans.suite import run_concurrently, run_report_suite
+from headcount.schemas import RAW_EMPLOYEES
 from headcount.sources import locations, readers, snapshots, typed
 from headcount.sources.writers import write_table
 from headcount.streaming import aggregates, ingest, roster_merge
@@ -329,14 +330,20 @@ def roster_merge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     table = locations.output_dir(spark, data_dir, "stream", "roster")
     checkpoint = locations.stream_checkpoint(spark, data_dir, "roster_merge")
     roster_merge.start_roster_merge(_stream(spark, data_dir), table, checkpoint).awaitTermination()
-    return roster_merge.read_roster(spark, table)
+    current = roster_merge.read_roster(spark, table)
+    return current if current is not None else spark.createDataFrame([], RAW_EMPLOYEES)
 
 
 def _stream_result(spark, data_dir, name, aggregate, finish=None) -> DataFrame:
     table = locations.output_dir(spark, data_dir, "stream", name)
     checkpoint = locations.stream_checkpoint(spark, data_dir, name)
     aggregates.start_result_table(aggregate, table, checkpoint, finish).awaitTermination()
-    return snapshots.read_snapshot(spark, table)
+    result = snapshots.read_snapshot(spark, table)
+    if result is None:
+        # Nothing has arrived yet: the result has no rows, in the shape it will have.
+        empty = spark.createDataFrame([], aggregate.schema)
+        result = finish(empty) if finish else empty
+    return result
 
 
 def streaming_hires_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

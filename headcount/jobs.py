@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headcount.functions.parsing import parse_us_date
 from headcount.operators import duplicates, quality
+from headcount.operators.latest import latest_per_key
 from headcount.plans import reconcile, reports, roster
 from headcount.plans.suite import run_concurrently, run_report_suite
 from headcount.schemas import RAW_EMPLOYEES
@@ -272,8 +274,16 @@ def pay_within_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def turnover_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headcount, leavers and turnover per department and year, from the current roster."""
-    current = roster.current_roster(raw_employees(spark, data_dir))
-    return reports.turnover_by_year(typed.type_employees(current))
+    # Only the columns turnover needs ride through the latest-row aggregate (and the scan).
+    needed = ["employee_number", "exported_at", "department", "hire_date", "termination_date"]
+    current = latest_per_key(raw_employees(spark, data_dir).select(*needed))
+    return reports.turnover_by_year(
+        current.select(
+            "department",
+            parse_us_date("hire_date").alias("hire_date"),
+            parse_us_date("termination_date").alias("termination_date"),
+        )
+    )
 
 
 # Suites --------------------------------------------------------------------------------
@@ -303,10 +313,8 @@ def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_suite_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eleven reports over the current roster (one row per employee)."""
-    base = locations.output_dir(spark, data_dir, "report_suite_current")
-    current = write_table(
-        roster.current_roster(raw_employees(spark, data_dir)), f"{base}/inputs/roster"
-    )
+    # The roster is built once, typed and written as the suite's employee input.
+    current = roster.current_roster(raw_employees(spark, data_dir))
     return _suite(spark, data_dir, current, "report_suite_current")
 
 

@@ -69,6 +69,10 @@ def test_no_python_evaluation(spark, sf001, name):
         ("active_headcount_by_department", {"employee_number", "exported_at", "status", "department"}),
         ("exit_reason_share", {"exit_reason"}),
         ("top_hiring_sources", {"source"}),
+        (
+            "turnover_by_year",
+            {"employee_number", "exported_at", "department", "hire_date", "termination_date"},
+        ),
     ],
 )
 def test_scan_reads_only_needed_columns(spark, sf001, name, columns):

@@ -49,9 +49,10 @@ def plan(df) -> str:
 
 
 def employee_read_schema(text: str) -> set[str]:
-    schemas = re.findall(r"employees\.parquet\], [^\n]*?ReadSchema: struct<([^>]*)>", text)
-    assert schemas, text
-    return {field.split(":")[0] for s in schemas for field in s.split(",")}
+    """Columns read from the employees table by every scan of it in the plan."""
+    scans = re.findall(r"FileScan parquet \[([^\]]*)\][^\n]*employees\.parquet", text)
+    assert scans, text
+    return {re.sub(r"#\d+L?$", "", c) for scan in scans for c in scan.split(",")}
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)

@@ -30,7 +30,7 @@ def skewed(spark, odd_dir):
     versions = (
         hot.withColumn("_i", F.explode(F.sequence(F.lit(0), F.lit(VERSIONS - 1))))
         .withColumn("employee_number", F.lit(9_999_999_999).cast("bigint"))
-        .withColumn("exported_at", F.lit(base).cast("timestamp_ntz") + F.make_interval(mins=F.col("_i").cast("int")))
+        .withColumn("exported_at", F.lit(base).cast("timestamp_ntz") + F.make_interval(days=F.col("_i").cast("int")))
         .withColumn("pay_rate", (F.floor(F.col("_i") / 3) + 10).cast("string"))
         .select(*raw.columns)
     )
@@ -48,7 +48,7 @@ def test_roster_and_conflicts_under_skew(skewed):
     current = roster.current_roster(skewed)
     assert current.count() == skewed.select("employee_number").distinct().count()
     hot = current.where(F.col("employee_number") == 9_999_999_999).collect()[0]
-    assert hot.exported_at == dt.datetime(2025, 3, 1) + dt.timedelta(minutes=VERSIONS - 1)
+    assert hot.exported_at == dt.datetime(2025, 3, 1) + dt.timedelta(days=VERSIONS - 1)
     conflicts = conflicting_records(skewed).where(F.col("employee_number") == 9_999_999_999)
     assert conflicts.collect()[0].versions == VERSIONS
 
@@ -60,6 +60,19 @@ def test_history_of_a_hot_employee(skewed):
     assert history.where(F.col("valid_to").isNull()).count() == 1
 
 
+def test_history_does_not_depend_on_bucket_width(skewed):
+    from headcount.operators.history import version_history
+    from headcount.schemas import EMPLOYEE_PAYLOAD_COLUMNS
+
+    hot = skewed.where(F.col("employee_number") == 9_999_999_999)
+    narrow = version_history(hot, EMPLOYEE_PAYLOAD_COLUMNS, bucket_days=1)
+    medium = version_history(hot, EMPLOYEE_PAYLOAD_COLUMNS, bucket_days=7)
+    whole = version_history(hot, EMPLOYEE_PAYLOAD_COLUMNS, bucket_days=100_000)
+    by_key = version_history(hot, EMPLOYEE_PAYLOAD_COLUMNS)
+    for other in (medium, whole, by_key):
+        assert narrow.exceptAll(other).count() == 0 and other.exceptAll(narrow).count() == 0
+
+
 def test_seniority_sort_keeps_every_copy_in_order(skewed):
     ranked = reports.active_by_seniority(type_employees(skewed))
     dates = [r.employed_since for r in ranked.collect()]

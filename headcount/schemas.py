@@ -155,8 +155,7 @@ SALARY_GRID_CSV_HEADERS = {
     "Max_H": "hourly_max",
 }
 
-# Month labels used by the long-form hire report, January to December (Portuguese, as the
-# original report printed them).
+# Month labels of the long-form hire report, January to December, in Portuguese.
 MONTH_LABELS = (
     "Janeiro",
     "Fevereiro",

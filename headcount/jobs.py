@@ -286,6 +286,17 @@ def turnover_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pay_gap_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean pay of women and men per position, and the gap between them."""
+    return reports.pay_gap_by_position(typed_employees(spark, data_dir))
+
+
+def span_of_control(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active direct reports per manager, from the current roster."""
+    needed = ["employee_number", "exported_at", "manager_name", "status", "department"]
+    return reports.span_of_control(latest_per_key(raw_employees(spark, data_dir).select(*needed)))
+
+
 # Suites --------------------------------------------------------------------------------
 
 

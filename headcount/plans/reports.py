@@ -355,3 +355,42 @@ def turnover_by_year(roster: DataFrame) -> DataFrame:
     return per_year.withColumn(
         "turnover", F.when(mean_headcount > 0, F.col("leavers") / mean_headcount)
     ).withColumnRenamed("year", "calendar_year")
+
+
+def pay_gap_by_position(employees: DataFrame) -> DataFrame:
+    """Per position: paid rows and mean pay for women and for men, and the gap
+    (men's mean - women's mean) / men's mean.
+
+    Gender is `lower(sex)` as in the other reports, so only 'female' and 'male' count here;
+    the gap is null unless both have paid rows. One aggregate per position, combined
+    map-side.
+    """
+    g, pay = gender("sex"), F.col("pay_rate")
+
+    def of(label):
+        return F.when(g == F.lit(label), pay)
+
+    per_position = employees.groupBy("position").agg(
+        F.count(of("female")).alias("female_paid"),
+        F.avg(of("female")).alias("female_avg_pay"),
+        F.count(of("male")).alias("male_paid"),
+        F.avg(of("male")).alias("male_avg_pay"),
+    )
+    male, female = F.col("male_avg_pay"), F.col("female_avg_pay")
+    return per_position.withColumn("pay_gap", F.when(male != 0, (male - female) / male))
+
+
+def span_of_control(roster: DataFrame, status: str = ACTIVE_STATUS) -> DataFrame:
+    """Per manager on the roster: active direct reports and the departments they sit in.
+
+    Takes one row per employee (the current roster). Managers are matched by name as stored;
+    rows without a manager are left out.
+    """
+    return (
+        roster.where((F.col("status") == F.lit(status)) & F.col("manager_name").isNotNull())
+        .groupBy("manager_name")
+        .agg(
+            F.count(F.lit(1)).alias("direct_reports"),
+            F.count_distinct("department").alias("departments"),
+        )
+    )

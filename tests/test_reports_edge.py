@@ -145,3 +145,36 @@ def test_turnover_by_year(emp):
     assert got[("Sales", 2012)] == (0, 1, 0, 0.0)
     assert got[("Sales", 2013)] == (1, 1, 0, 0.0)
     assert len(got) == 7
+
+
+def test_pay_gap_by_position(emp):
+    got = {r[0]: tuple(r[1:]) for r in rows(reports.pay_gap_by_position(emp))}
+    female_paid, female_avg, male_paid, male_avg, gap = got["Tech"]
+    assert (female_paid, female_avg, male_paid, male_avg) == (1, 20.0, 1, 20.25)
+    assert gap == pytest.approx(0.25 / 20.25)
+    assert got["Clerk"] == (0, None, 1, 20.0, None)
+    assert got["tech"] == (1, 40.0, 0, None, None)
+    assert got[None] == (0, None, 0, None, None)
+
+
+def test_span_of_control(spark):
+    from pyspark.sql import functions as F
+
+    from headcount.plans import roster
+    from headcount.schemas import RAW_EMPLOYEES
+    from tests.fixtures import raw_employee_rows
+
+    # Made-up names; employee 2 moved from one manager to another in a later export.
+    fields = ("employee_number", "exported_at", "status", "department", "manager_name")
+    early, late = dt.datetime(2025, 1, 1), dt.datetime(2025, 6, 1)
+    data = [
+        (1, early, "Active", "Ops", "Lee, Ann"),
+        (2, early, "Active", "Ops", "Lee, Ann"),
+        (2, late, "Active", "IT", "Roe, Max"),
+        (3, late, "Active", "IT", "Lee, Ann"),
+        (4, late, "Resigned", "IT", "Lee, Ann"),
+        (5, late, "Active", "IT", None),
+    ]
+    raw = spark.createDataFrame(raw_employee_rows(data, fields), RAW_EMPLOYEES)
+    got = sorted(rows(reports.span_of_control(roster.current_roster(raw))))
+    assert got == [("Lee, Ann", 2, 2), ("Roe, Max", 1, 1)]

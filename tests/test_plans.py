@@ -41,6 +41,10 @@ BATCH_JOBS = [
     "contract_days_by_raw_sex",
     "exit_reason_pct_text",
     "position_pay_headcount",
+    "pay_within_band",
+    "turnover_by_year",
+    "pay_gap_by_position",
+    "span_of_control",
 ]
 
 

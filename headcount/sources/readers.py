@@ -29,13 +29,20 @@ class MissingColumnsError(ValueError):
     """A required column is absent from the input."""
 
 
-def csv_scan(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """Headered delimited text, every column read as a string (no type inference)."""
+def csv_scan(
+    spark: SparkSession, path: str, sep: str = ",", multi_line: bool = False
+) -> DataFrame:
+    """Headered delimited text, every column read as a string (no type inference).
+
+    `multi_line` accepts quoted values that contain line breaks (long free-text comments);
+    Spark then reads each file as one split, so leave it off for files without them.
+    """
     return (
         spark.read.option("header", True)
         .option("sep", sep)
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
+        .option("multiLine", multi_line)
         .csv(path)
     )
 
@@ -66,11 +73,13 @@ def bind_columns(
     return bound.select(*required)
 
 
-def _read(spark: SparkSession, path: str, fmt: str, sep: str) -> DataFrame:
+def _read(
+    spark: SparkSession, path: str, fmt: str, sep: str, multi_line: bool = False
+) -> DataFrame:
     if fmt == "parquet":
         return spark.read.parquet(path)
     if fmt == "csv":
-        return csv_scan(spark, path, sep)
+        return csv_scan(spark, path, sep, multi_line)
     raise ValueError(f"unsupported format: {fmt}")
 
 
@@ -79,16 +88,18 @@ def read_employees(
     path: str,
     fmt: str = "parquet",
     sep: str = ";",
-    exported_at: _dt.datetime | None = None,
+    exported_at: _dt.datetime | str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Raw employee export rows: the id as bigint, the export stamp, everything else as text.
 
     A delimited export carries no stamp column of its own; pass the time the export was
     taken as `exported_at` to stamp every row of it.
     """
-    df = _read(spark, path, fmt, sep)
+    df = _read(spark, path, fmt, sep, multi_line)
     if exported_at is not None and "exported_at" not in [c.lower() for c in df.columns]:
-        df = df.withColumn("exported_at", F.lit(exported_at).cast(T.TimestampNTZType()))
+        stamp = exported_at.isoformat(sep=" ") if isinstance(exported_at, _dt.datetime) else exported_at
+        df = df.withColumn("exported_at", F.lit(str(stamp)).cast(T.TimestampNTZType()))
     df = bind_columns(df, RAW_EMPLOYEE_COLUMNS, EMPLOYEE_CSV_HEADERS)
     return df.select(
         *[

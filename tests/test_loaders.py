@@ -121,3 +121,23 @@ def test_quarantine_partitions_the_input(spark, odd_dir):
     assert clean.count() + bad.count() == raw.count()
     assert bad.where(F.size("bad_columns") == 0).count() == 0
     assert clean.exceptAll(raw).count() == 0
+
+
+def test_quoted_comment_with_line_break_needs_multi_line(spark, scratch):
+    path = os.path.join(tempfile.mkdtemp(dir=scratch), "core.csv")
+    headers = list(EMPLOYEE_CSV_HEADERS)
+    # A made-up free-text exit comment spanning two lines, quoted as exports do.
+    comment = "left for a role\nnearer home; thanks"
+    values = {h: "" for h in headers}
+    values.update(employeeNumber="1000000009", reasonForTerm=f'"{comment}"')
+    with open(path, "w") as fh:
+        fh.write(";".join(headers) + "\n" + ";".join(values[h] for h in headers) + "\n")
+    with open(path) as fh:
+        assert len(fh.read().splitlines()) == 3  # the header and a record over two lines
+    raw = readers.read_employees(
+        spark, path, fmt="csv", sep=";", exported_at="2025-01-01 00:00:00", multi_line=True
+    )
+    rows = raw.collect()
+    assert len(rows) == 1
+    assert rows[0].exit_reason == comment
+    assert rows[0].employee_number == 1000000009

@@ -19,7 +19,6 @@ from headcount.functions.columns import (
     pct_label,
     pct_text,
     performance_score,
-    tenure_years,
 )
 from headcount.operators.stats import month_pivot, range_stats, share_of_total, spread_by_category, top_k
 from headcount.schemas import (
@@ -264,13 +263,6 @@ def pay_spread_by_sex(
     return spread_by_category(base, "sex", categories, "pay_rate")
 
 
-def tenure_years_of_leavers(employees: DataFrame) -> DataFrame:
-    """Per leaver row, years served (signed), for ad-hoc inspection of the tenure report."""
-    return employees.where(F.col("termination_date").isNotNull()).select(
-        "employee_number", "department", tenure_years().alias("tenure_years")
-    )
-
-
 # The eleven reports of the suite, in their customary order, with the inputs each needs.
 SUITE = (
     ("pay_by_gender", pay_by_gender, ("employees",)),

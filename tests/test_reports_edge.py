@@ -178,3 +178,16 @@ def test_span_of_control(spark):
     raw = spark.createDataFrame(raw_employee_rows(data, fields), RAW_EMPLOYEES)
     got = sorted(rows(reports.span_of_control(roster.current_roster(raw))))
     assert got == [("Lee, Ann", 2, 2), ("Roe, Max", 1, 1)]
+
+
+def test_tenure_years_expression(emp):
+    from pyspark.sql import functions as F
+
+    from headcount.functions import tenure_years
+
+    got = dict(
+        emp.where(F.col("termination_date").isNotNull())
+        .select("employee_name", tenure_years().alias("years"))
+        .collect()
+    )
+    assert got == {"E2": 1.0, "E3": 731 / 365, "E4": -10 / 365}

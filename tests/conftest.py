@@ -7,6 +7,7 @@ Tables, checkpoints and stream progress written by the tests go to a fresh scrat
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -21,8 +22,11 @@ def data_root() -> str:
 
 
 @pytest.fixture(scope="session")
-def scratch() -> str:
-    return tempfile.mkdtemp(prefix="headcount-tests-")
+def scratch():
+    folder = tempfile.mkdtemp(prefix="headcount-tests-")
+    yield folder
+    # Made by this test session for its own tables and checkpoints.
+    shutil.rmtree(folder, ignore_errors=True)
 
 
 @pytest.fixture(scope="session")

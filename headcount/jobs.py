@@ -297,6 +297,17 @@ def span_of_control(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.span_of_control(latest_per_key(raw_employees(spark, data_dir).select(*needed)))
 
 
+def tenure_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tenure quantiles of active staff per department, as of the latest export."""
+    raw = raw_employees(spark, data_dir)
+    needed = ["employee_number", "exported_at", "status", "department", "hire_date"]
+    current = latest_per_key(raw.select(*needed)).select(
+        "status", "department", parse_us_date("hire_date").alias("hire_date")
+    )
+    latest_export = raw.select(F.to_date(F.max("exported_at"))).scalar()
+    return reports.tenure_distribution(current, latest_export)
+
+
 # Suites --------------------------------------------------------------------------------
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headcount.functions.columns import (
@@ -386,3 +386,36 @@ def span_of_control(roster: DataFrame, status: str = ACTIVE_STATUS) -> DataFrame
             F.count_distinct("department").alias("departments"),
         )
     )
+
+
+TENURE_QUANTILES = (("tenure_p25", 0.25), ("tenure_median", 0.5), ("tenure_p75", 0.75), ("tenure_p90", 0.9))
+
+
+def tenure_distribution(
+    roster: DataFrame,
+    as_of: Column,
+    status: str = ACTIVE_STATUS,
+    accuracy: int = 10_000,
+    days_per_year: int = DAYS_PER_YEAR,
+) -> DataFrame:
+    """Per department: active employees hired by `as_of`, and quantiles of their tenure in
+    years at `as_of` (25th, 50th, 75th and 90th percentile).
+
+    Takes one typed row per employee (the current roster). Quantiles come from Spark's
+    mergeable percentile sketch, combined map-side like any other aggregate; each returned
+    value is a tenure present in the group whose rank is within 1/`accuracy` of the group
+    size of the exact rank.
+    """
+    years = F.datediff(as_of, F.col("hire_date")) / F.lit(float(days_per_year))
+    staff = roster.where(
+        (F.col("status") == F.lit(status)) & F.col("hire_date").isNotNull()
+    ).select("department", years.alias("_years")).where(F.col("_years") >= 0)
+    sketch = F.percentile_approx("_years", [q for _, q in TENURE_QUANTILES], accuracy)
+    per_department = staff.groupBy("department").agg(
+        F.count(F.lit(1)).alias("active_employees"), sketch.alias("_q")
+    )
+    return per_department.select(
+        "department",
+        "active_employees",
+        *[F.col("_q")[i].alias(name) for i, (name, _) in enumerate(TENURE_QUANTILES)],
+    )

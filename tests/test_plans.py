@@ -45,6 +45,7 @@ BATCH_JOBS = [
     "turnover_by_year",
     "pay_gap_by_position",
     "span_of_control",
+    "tenure_distribution",
 ]
 
 

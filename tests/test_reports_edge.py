@@ -191,3 +191,11 @@ def test_tenure_years_expression(emp):
         .collect()
     )
     assert got == {"E2": 1.0, "E3": 731 / 365, "E4": -10 / 365}
+
+
+def test_tenure_distribution_on_one_active_employee(emp):
+    from pyspark.sql import functions as F
+
+    got = rows(reports.tenure_distribution(emp, F.lit("2013-01-01").cast("date")))
+    years = (dt.date(2013, 1, 1) - dt.date(2010, 1, 5)).days / 365
+    assert got == [("Ops", 1, years, years, years, years)]

@@ -114,3 +114,43 @@ def test_streaming_reports_equal_batch_reports(
     assert got.columns == want.columns
     ok, why = rows_match(got.collect(), want.collect())
     assert ok, why
+
+
+class FailOnce:
+    """Wraps a micro-batch handler; the third call writes its output and then fails."""
+
+    def __init__(self, handler):
+        self.handler, self.calls = handler, 0
+
+    def __call__(self, batch, batch_id):
+        self.calls += 1
+        self.handler(batch, batch_id)
+        if self.calls == 3:
+            raise RuntimeError("stopped after writing, before the batch committed")
+
+
+def test_roster_merge_recovers_from_a_failed_batch(spark, export_files, odd_dir, scratch):
+    from pyspark.errors import StreamingQueryException
+
+    folder = stage(export_files, PARTS, scratch)
+    work = tempfile.mkdtemp(prefix="stream-", dir=scratch)
+    table, checkpoint = f"{work}/table", f"{work}/checkpoint"
+
+    def start(handler):
+        rows = employee_stream(spark, folder, max_files_per_trigger=1)
+        return (
+            roster_merge.roster_state(rows)
+            .writeStream.outputMode("update")
+            .foreachBatch(handler)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+
+    with pytest.raises(StreamingQueryException):
+        start(FailOnce(roster_merge.merge_into_roster(table))).awaitTermination()
+    start(roster_merge.merge_into_roster(table)).awaitTermination()
+
+    got = roster_merge.read_roster(spark, table)
+    want = roster.current_roster(jobs.raw_employees(spark, odd_dir))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

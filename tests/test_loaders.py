@@ -141,3 +141,24 @@ def test_quoted_comment_with_line_break_needs_multi_line(spark, scratch):
     assert len(rows) == 1
     assert rows[0].exit_reason == comment
     assert rows[0].employee_number == 1000000009
+
+
+def test_preview_rows_are_typed_input_rows(spark, odd_dir):
+    typed_rows = jobs.typed_employees(spark, odd_dir)
+    preview = jobs.preview_employees(spark, odd_dir)
+    assert preview.schema == TYPED_EMPLOYEES
+    assert preview.count() == 25
+    # Every previewed row occurs in the input at least as often as in the preview.
+    assert preview.exceptAll(typed_rows).count() == 0
+
+
+def test_preview_keeps_long_values_whole(spark):
+    from tests.fixtures import raw_employee_rows
+
+    from headcount.schemas import RAW_EMPLOYEES
+
+    # A made-up exit comment of several thousand characters.
+    comment = "reason " * 1000
+    raw = spark.createDataFrame(raw_employee_rows([(comment,)], ("exit_reason",)), RAW_EMPLOYEES)
+    shown = typed.preview(typed.type_employees(raw)).collect()
+    assert shown[0].exit_reason == comment

@@ -33,20 +33,24 @@ def _path(data_dir: str, table: str) -> str:
 
 
 def raw_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw employee export rows of a data folder."""
     return readers.read_employees(spark, _path(data_dir, "employees"))
 
 
 def typed_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The employee rows of a data folder, typed (not written)."""
     return typed.type_employees(raw_employees(spark, data_dir))
 
 
 def typed_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recruiting cost rows of a data folder, typed (not written)."""
     return typed.type_recruiting_costs(
         readers.read_recruiting_costs(spark, _path(data_dir, "recruiting_costs"))
     )
 
 
 def typed_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The salary grid rows of a data folder, typed (not written)."""
     return typed.type_salary_grid(readers.read_salary_grid(spark, _path(data_dir, "salary_grid")))
 
 
@@ -192,78 +196,97 @@ def approx_distinct_employees_by_department(spark: SparkSession, data_dir: str)
 
 
 def pay_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minimum, mean (half-even at 2 decimals) and maximum pay per lower-cased sex."""
     return reports.pay_by_gender(typed_employees(spark, data_dir))
 
 
 def tenure_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean years served by leavers (rows with a termination date) per department."""
     return reports.tenure_by_department(typed_employees(spark, data_dir))
 
 
 def hires_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hire counts by year and month, one column per month, newest year first."""
     return reports.hires_by_month(typed_employees(spark, data_dir))
 
 
 def active_by_seniority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows with exactly the active status, earliest hire first (undated rows first)."""
     return reports.active_by_seniority(typed_employees(spark, data_dir))
 
 
 def cost_per_hire(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost per hire for the k cost rows with the largest non-zero stored total."""
     return reports.cost_per_hire(typed_employees(spark, data_dir), typed_costs(spark, data_dir))
 
 
 def contract_days_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean signed days from hire to termination per lower-cased sex; no leavers gives null."""
     return reports.contract_days_by_gender(typed_employees(spark, data_dir))
 
 
 def exit_reason_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exits per reason, their share of all exits (half-even, 2 decimals) and a % label."""
     return reports.exit_reason_share(typed_employees(spark, data_dir))
 
 
 def performance_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean performance score per department, best first; unscored labels are skipped."""
     return reports.performance_by_department(typed_employees(spark, data_dir))
 
 
 def quarterly_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend per cost row summed into calendar quarters; a null month voids its quarter."""
     return reports.quarterly_costs(typed_costs(spark, data_dir))
 
 
 def pay_vs_salary_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pay range per position beside each of that position's annual grid bands."""
     return reports.pay_vs_salary_grid(typed_employees(spark, data_dir), typed_grid(spark, data_dir))
 
 
 def positions_off_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pay range and paid headcount for positions with no grid row (null position included)."""
     return reports.positions_off_grid(typed_employees(spark, data_dir), typed_grid(spark, data_dir))
 
 
 def pay_for_cohort(spark: SparkSession, data_dir: str, sex_value: str = "Female") -> DataFrame:
+    """Ungrouped pay range over the rows whose sex equals the value exactly (one row)."""
     return reports.pay_for_cohort(typed_employees(spark, data_dir), sex_value)
 
 
 def hires_by_month_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hire counts per (year, month) with month names, newest first."""
     return reports.hires_by_month_long(typed_employees(spark, data_dir))
 
 
 def spread_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row's pay spread into one column per listed sex value (see spread_by_category)."""
     return reports.pay_spread_by_sex(typed_employees(spark, data_dir))
 
 
 def top_hiring_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The k sources with the most hires, excluded sources and null left out."""
     return reports.top_hiring_sources(raw_employees(spark, data_dir))
 
 
 def cost_per_hire_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost per hire for every cost row whose source has hires, zero-spend rows included."""
     return reports.cost_per_hire_all(raw_employees(spark, data_dir), typed_costs(spark, data_dir))
 
 
 def contract_days_by_raw_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean signed contract days per sex value exactly as stored."""
     return reports.contract_days_by_raw_sex(typed_employees(spark, data_dir))
 
 
 def exit_reason_pct_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exits per reason with the unrounded share written as text: '33.333333333333336 Pct'."""
     return reports.exit_reason_pct_text(raw_employees(spark, data_dir))
 
 
 def position_pay_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pay range, paid count and row count for every position, in one aggregate."""
     return reports.position_pay_headcount(typed_employees(spark, data_dir))
 
 

@@ -325,9 +325,10 @@ def tenure_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_employees(spark, data_dir)
     needed = ["employee_number", "exported_at", "status", "department", "hire_date"]
     current = latest_per_key(raw.select(*needed)).select(
-        "status", "department", parse_us_date("hire_date").alias("hire_date")
+        "exported_at", "status", "department", parse_us_date("hire_date").alias("hire_date")
     )
-    latest_export = raw.select(F.to_date(F.max("exported_at"))).scalar()
+    # The latest stamp overall is some employee's latest row, so the roster holds it.
+    latest_export = current.select(F.to_date(F.max("exported_at"))).scalar()
     return reports.tenure_distribution(current, latest_export)
 
 

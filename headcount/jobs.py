@@ -192,6 +192,11 @@ def approx_distinct_employees_by_department(spark: SparkSession, data_dir: str)
     return roster.approx_distinct_employees_by_department(raw_employees(spark, data_dir))
 
 
+def headcount_at_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active employees per department at the end of each month of the export history."""
+    return roster.headcount_at_month_end(raw_employees(spark, data_dir))
+
+
 # Reports -------------------------------------------------------------------------------
 
 

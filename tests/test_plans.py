@@ -46,6 +46,7 @@ BATCH_JOBS = [
     "pay_gap_by_position",
     "span_of_control",
     "tenure_distribution",
+    "headcount_at_month_end",
 ]
 
 

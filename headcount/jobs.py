@@ -342,6 +342,8 @@ def tenure_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _suite(spark: SparkSession, data_dir: str, employees: DataFrame, name: str) -> DataFrame:
     base = locations.output_dir(spark, data_dir, name)
+    # Typed inputs are intermediate tables: written once, read by every report.
+    inputs_dir = locations.scratch_dir(spark, data_dir, name, "inputs")
     sources = {
         "employees": lambda: typed.type_employees(employees),
         "recruiting_costs": lambda: typed_costs(spark, data_dir),
@@ -350,7 +352,7 @@ def _suite(spark: SparkSession, data_dir: str, employees: DataFrame, name: str)
     # Each input is typed and written once; every report then reads only its columns.
     written = run_concurrently(
         [
-            (lambda name=name, make=make: write_table(make(), f"{base}/inputs/{name}"))
+            (lambda name=name, make=make: write_table(make(), f"{inputs_dir}/{name}"))
             for name, make in sources.items()
         ]
     )

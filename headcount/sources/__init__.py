@@ -1,6 +1,12 @@
 """Reading raw exports, typing them, and writing typed tables."""
 
-from headcount.sources.locations import checkpoint_root, dataset_slot, output_dir, tables_root
+from headcount.sources.locations import (
+    checkpoint_root,
+    dataset_slot,
+    output_dir,
+    scratch_dir,
+    tables_root,
+)
 from headcount.sources.readers import (
     MissingColumnsError,
     bind_columns,
@@ -30,6 +36,7 @@ __all__ = [
     "read_employees",
     "read_recruiting_costs",
     "read_salary_grid",
+    "scratch_dir",
     "tables_root",
     "type_employees",
     "type_recruiting_costs",

@@ -1,9 +1,10 @@
 """Where jobs write their tables, checkpoints and stream progress.
 
 Nothing here names a machine-local folder: output goes under `spark.headcount.tables.dir` when set,
-else under Spark's warehouse folder; stream progress goes under
-`spark.sql.streaming.checkpointLocation` when set, else beside the tables. On a cluster both
-point at shared storage.
+else under Spark's warehouse folder; intermediate tables that cut lineage go under the
+session's checkpoint folder (`spark.checkpoint.dir`); stream progress goes under
+`spark.sql.streaming.checkpointLocation` when set, else beside the tables. On a cluster all
+of them point at shared storage.
 """
 
 from __future__ import annotations
@@ -28,6 +29,21 @@ def tables_root(spark: SparkSession) -> str:
     return root
 
 
+def scratch_root(spark: SparkSession) -> str:
+    """Root for intermediate tables that cut lineage: the session's checkpoint folder.
+
+    Uses the folder the cluster names in `spark.checkpoint.dir` (or the one set on the
+    SparkContext); without one, a `_scratch` folder beside the tables.
+    """
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    return _join(root, "headcount") if root else _join(tables_root(spark), "_scratch")
+
+
+def scratch_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """Folder for one intermediate table of one input dataset."""
+    return _join(scratch_root(spark), dataset_slot(data_dir), *parts)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Root folder for streaming progress (offsets, commits and state)."""
     root = spark.conf.get("spark.sql.streaming.checkpointLocation", None)

@@ -25,3 +25,9 @@ def test_output_under_configured_root_else_warehouse(spark):
     finally:
         if previous is not None:
             spark.conf.set(locations.TABLES_DIR_CONF, previous)
+
+
+def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
+    checkpoint = spark.sparkContext.getCheckpointDir()
+    path = locations.scratch_dir(spark, "/data/hr", "suite", "inputs")
+    assert checkpoint and path.startswith(checkpoint.rstrip("/") + "/headcount/")

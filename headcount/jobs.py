@@ -375,6 +375,12 @@ def report_suite_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employee rows as a stream: the export files of `employees.parquet`, whether that is
+    one file in the data folder or a folder of part files."""
+    path = _path(data_dir, "employees")
+    fs, hpath, _ = snapshots.hadoop_fs(spark, path)
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return employee_stream(spark, path, file_glob="*.parquet")
     return employee_stream(spark, data_dir, file_glob="employees.parquet")
 
 

@@ -154,3 +154,14 @@ def test_roster_merge_recovers_from_a_failed_batch(spark, export_files, odd_dir,
     got = roster_merge.read_roster(spark, table)
     want = roster.current_roster(jobs.raw_employees(spark, odd_dir))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_stream_jobs_accept_a_folder_of_part_files(spark, export_files, odd_dir, scratch):
+    data = tempfile.mkdtemp(prefix="data-", dir=scratch)
+    os.makedirs(os.path.join(data, "employees.parquet"))
+    for path in export_files:
+        os.link(path, os.path.join(data, "employees.parquet", os.path.basename(path)))
+    got = jobs.incremental_employee_ingest(spark, data)
+    want = jobs.typed_employees(spark, odd_dir)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0

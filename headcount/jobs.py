@@ -295,6 +295,11 @@ def position_pay_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.position_pay_headcount(typed_employees(spark, data_dir))
 
 
+def exit_reason_share_folded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exit counts and shares with reasons folded by case and surrounding spaces."""
+    return reports.exit_reason_share_folded(raw_employees(spark, data_dir))
+
+
 def pay_within_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees below, within and above each position's hourly band."""
     return reports.pay_within_band(typed_employees(spark, data_dir), typed_grid(spark, data_dir))

@@ -419,3 +419,21 @@ def tenure_distribution(
         "active_employees",
         *[F.col("_q")[i].alias(name) for i, (name, _) in enumerate(TENURE_QUANTILES)],
     )
+
+
+def exit_reason_share_folded(
+    employees: DataFrame, not_exits: Sequence[str] = NOT_AN_EXIT
+) -> DataFrame:
+    """Exit counts and shares with reasons compared after folding case and trimming spaces.
+
+    Exits are chosen exactly as in `exit_reason_share` (on the stored text); only the grouping
+    folds, so 'Career change' and 'career change ' count together as 'career change'.
+    """
+    reason = F.col("exit_reason")
+    counts = (
+        employees.where(reason.isNotNull() & ~reason.isin(*not_exits))
+        .groupBy(F.lower(F.trim(reason)).alias("exit_reason"))
+        .agg(F.count(F.lit(1)).alias("exits"))
+    )
+    shares = share_of_total(counts, "exits", "pct", scale=2)
+    return shares.withColumn("pct_label", pct_label("pct"))

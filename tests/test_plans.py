@@ -47,6 +47,7 @@ BATCH_JOBS = [
     "span_of_control",
     "tenure_distribution",
     "headcount_at_month_end",
+    "exit_reason_share_folded",
 ]
 
 

@@ -199,3 +199,14 @@ def test_tenure_distribution_on_one_active_employee(emp):
     got = rows(reports.tenure_distribution(emp, F.lit("2013-01-01").cast("date")))
     years = (dt.date(2013, 1, 1) - dt.date(2010, 1, 5)).days / 365
     assert got == [("Ops", 1, years, years, years, years)]
+
+
+def test_exit_reason_share_folded(spark):
+    from headcount.schemas import RAW_EMPLOYEES
+    from tests.fixtures import raw_employee_rows
+
+    # Made-up reasons that differ only in case and spacing.
+    reasons = [("Moved",), ("moved ",), (" MOVED",), ("pay",), ("N/A - still employed",), (None,)]
+    raw = spark.createDataFrame(raw_employee_rows(reasons, ("exit_reason",)), RAW_EMPLOYEES)
+    got = sorted(rows(reports.exit_reason_share_folded(raw)))
+    assert got == [("moved", 3, 75.0, "75.0%"), ("pay", 1, 25.0, "25.0%")]

@@ -421,7 +421,10 @@ def _stream_result(spark, data_dir, name, aggregate, finish=None) -> DataFrame:
 def streaming_hires_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-by-month hire table kept up to date from streamed rows."""
     result = _stream_result(
-        spark, data_dir, "hires_by_month", aggregates.hires_by_month_stream(_stream(spark, data_dir))
+        spark,
+        data_dir,
+        "hires_by_month",
+        aggregates.hires_by_month_stream(_stream(spark, data_dir)),
     )
     return result.orderBy(F.col("hire_year").desc())
 

@@ -20,7 +20,13 @@ from headcount.functions.columns import (
     pct_text,
     performance_score,
 )
-from headcount.operators.stats import month_pivot, range_stats, share_of_total, spread_by_category, top_k
+from headcount.operators.stats import (
+    month_pivot,
+    range_stats,
+    share_of_total,
+    spread_by_category,
+    top_k,
+)
 from headcount.schemas import (
     ACTIVE_STATUS,
     DAYS_PER_YEAR,
@@ -388,7 +394,13 @@ def span_of_control(roster: DataFrame, status: str = ACTIVE_STATUS) -> DataFrame
     )
 
 
-TENURE_QUANTILES = (("tenure_p25", 0.25), ("tenure_median", 0.5), ("tenure_p75", 0.75), ("tenure_p90", 0.9))
+# Output column and quantile of the tenure distribution.
+TENURE_QUANTILES = (
+    ("tenure_p25", 0.25),
+    ("tenure_median", 0.5),
+    ("tenure_p75", 0.75),
+    ("tenure_p90", 0.9),
+)
 
 
 def tenure_distribution(

@@ -98,7 +98,9 @@ def read_employees(
     """
     df = _read(spark, path, fmt, sep, multi_line)
     if exported_at is not None and "exported_at" not in [c.lower() for c in df.columns]:
-        stamp = exported_at.isoformat(sep=" ") if isinstance(exported_at, _dt.datetime) else exported_at
+        stamp = exported_at
+        if isinstance(exported_at, _dt.datetime):
+            stamp = exported_at.isoformat(sep=" ")
         df = df.withColumn("exported_at", F.lit(str(stamp)).cast(T.TimestampNTZType()))
     df = bind_columns(df, RAW_EMPLOYEE_COLUMNS, EMPLOYEE_CSV_HEADERS)
     return df.select(

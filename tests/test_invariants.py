@@ -45,18 +45,21 @@ def test_long_form_matches_the_table_cell_by_cell(emp):
 
 
 def test_quarters_sum_to_months_not_to_stored_total(costs):
-    joined = reports.quarterly_costs(costs).join(
-        costs.select("source", sum((F.col(c).cast("bigint") for c in MONTHS[1:]), F.col(MONTHS[0]).cast("bigint")).alias("months")),
-        "source",
-    )
-    bad = joined.where(
-        F.col("months").isNotNull() & (F.col("q1") + F.col("q2") + F.col("q3") + F.col("q4") != F.col("months"))
-    )
-    assert bad.count() == 0
+    month_sum = F.col(MONTHS[0]).cast("bigint")
+    for month in MONTHS[1:]:
+        month_sum = month_sum + F.col(month).cast("bigint")
+    # Carry each row's month sum in its key column through the report.
+    quarters = reports.quarterly_costs(costs.withColumn("source", month_sum.cast("string")))
+    total = F.col("q1") + F.col("q2") + F.col("q3") + F.col("q4")
+    checked = quarters.where(F.col("source").isNotNull())
+    assert checked.count() > 0
+    assert checked.where(total != F.col("source").cast("bigint")).count() == 0
+    assert quarters.where(F.col("source").isNull() & total.isNotNull()).count() == 0
 
 
 def test_on_and_off_grid_positions_partition_employee_positions(emp, grid):
-    on = {r.position for r in reports.pay_vs_salary_grid(emp, grid).select("position").distinct().collect()}
+    on_grid = reports.pay_vs_salary_grid(emp, grid).select("position").distinct()
+    on = {r.position for r in on_grid.collect()}
     off = {r.position for r in reports.positions_off_grid(emp, grid).select("position").collect()}
     every = {r.position for r in emp.select("position").distinct().collect()}
     assert on.isdisjoint(off)

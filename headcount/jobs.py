@@ -406,6 +406,13 @@ def roster_merge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return current if current is not None else spark.createDataFrame([], RAW_EMPLOYEES)
 
 
+def compact_streamed_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maintenance: write the streamed roster as a snapshot so reads skip older changes."""
+    table = locations.output_dir(spark, data_dir, "stream", "roster")
+    compacted = roster_merge.compact_roster(spark, table)
+    return compacted if compacted is not None else spark.createDataFrame([], RAW_EMPLOYEES)
+
+
 def _stream_result(spark, data_dir, name, aggregate, finish=None) -> DataFrame:
     table = locations.output_dir(spark, data_dir, "stream", name)
     checkpoint = locations.stream_checkpoint(spark, data_dir, name)

@@ -165,3 +165,11 @@ def test_stream_jobs_accept_a_folder_of_part_files(spark, export_files, odd_dir,
     want = jobs.typed_employees(spark, odd_dir)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_compaction_job_keeps_the_streamed_roster(spark, sf001):
+    streamed = jobs.roster_merge_stream(spark, sf001)
+    compacted = jobs.compact_streamed_roster(spark, sf001)
+    assert compacted.exceptAll(streamed).count() == 0 and streamed.exceptAll(compacted).count() == 0
+    again = jobs.roster_merge_stream(spark, sf001)
+    assert again.exceptAll(streamed).count() == 0 and streamed.exceptAll(again).count() == 0

@@ -14,14 +14,15 @@ import json
 import math
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-#: Words whose encoding a task remembers. The store is emptied when it is full.
-REMEMBERED_WORDS = 400_000
+#: Words whose encoding a worker remembers, about 250 MB. The store is emptied when it is full.
+REMEMBERED_WORDS = 1_000_000
 #: Moves the last character of a word, which carries the end mark, out of the plain alphabet.
 _LAST = 0x10000
 
@@ -137,6 +138,7 @@ class Codec:
         for number in range(max(names) + 1):
             self._offsets.append(self._offsets[-1] + len(names.get(number, "")))
         self._texts = "".join(names.get(number, "") for number in range(max(names) + 1))
+        self.digits = [str(number) for number in range(max(names) + 1)]
         self._known: dict[str, tuple[int, ...]] = {}
 
     def _piece(self, piece: str) -> list[int]:
@@ -171,6 +173,12 @@ class Codec:
         return " ".join([texts[offsets[i] : offsets[i + 1]] for i in ids])
 
 
+@lru_cache(maxsize=1)
+def shared_codec(tokenizer_json: str) -> Codec:
+    """The codec of a tokenizer file, kept with the words it knows for a worker's later tasks."""
+    return Codec(tokenizer_json)
+
+
 def _sha256(text: str) -> str:
     return hashlib.sha256(text.encode("utf-8")).hexdigest()
 
@@ -188,7 +196,7 @@ def tokenize(docs: DataFrame, tokenizer_json: str, with_ids: bool = True) -> Dat
     columns = f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(shared.value)
+        codec = shared_codec(shared.value)
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 rows = batch.slice(start, 256)
@@ -196,7 +204,7 @@ def tokenize(docs: DataFrame, tokenizer_json: str, with_ids: bool = True) -> Dat
                 for text in rows.column("text"):
                     ids = codec.encode(text.as_py())
                     counts.append(len(ids))
-                    hashes.append(_sha256(" ".join(map(str, ids))))
+                    hashes.append(_sha256(" ".join([codec.digits[i] for i in ids])))
                     decoded.append(_sha256(codec.decode(ids)))
                     if with_ids:
                         kept.append(pa.array(ids, pa.int32()))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headcount.llm import bpe, mixing, quality, warc
+from headcount.llm import bpe, jaccard_join, mixing, quality, warc
 from headcount.llm.tables import word_count
 
 #: Sources of a corpus weigh these in turn, in code-point order.
@@ -71,3 +71,9 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again; counts and digests of both."""
     return bpe.tokenize(_table(spark, data_dir, "documents"), tokenizer_file(), with_ids=False)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose sets of four-word shingles are at least 85 % similar."""
+    docs = _table(spark, data_dir, "documents")
+    return jaccard_join.similar_groups(docs, width=4, percent=85)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headcount.llm.tables import staged
+from headcount.llm.tables import drop_staged, staged
 
 
 def _stars(links: DataFrame, upward: bool) -> DataFrame:
@@ -40,7 +40,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = staged(links.where("a != b").select("a", "b"), "links")
     state = None
     while True:
-        links = staged(_stars(_stars(links, upward=True), upward=False), "stars")
+        before, links = links, staged(_stars(_stars(links, upward=True), upward=False), "links")
+        drop_staged(before)
         found = links.agg(
             F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))
         ).first()

@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headcount.sources.locations import scratch_root
+from headcount.sources.snapshots import hadoop_fs
 
 #: A word is a run of characters other than space, tab, line feed, vertical tab, form feed and
 #: carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Folders of the tables that this process has staged.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write `df` as a Parquet table of its own under the checkpoint folder and read it back.
@@ -22,7 +27,17 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """
     path = f"{scratch_root(df.sparkSession)}/llm/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def drop_staged(*tables: DataFrame) -> None:
+    """Delete tables made by `staged` that nothing will read any more."""
+    for table in tables:
+        folder = _folders.pop(table)
+        fs, path, _ = hadoop_fs(table.sparkSession, folder)
+        fs.delete(path, True)
 
 
 def word_count(text) -> F.Column:

@@ -75,7 +75,9 @@ def test_similar_sets_share_a_signature():
             one, other = np.unique(base[:size]), np.unique(base[changed // 2 : size + changed - changed // 2])
             both = len(np.intersect1d(one, other))
             if 100 * both >= 85 * (len(one) + len(other) - both) and len(one) + len(other) > 2 * both:
-                assert set(sign(one)) & set(sign(other))
+                (signs, spare), (others, spare_other) = sign(one), sign(other)
+                shared = [sum(int(s) % 2 == odd for s in set(signs) & set(others)) for odd in (0, 1)]
+                assert any(shared[odd] > min(spare[odd], spare_other[odd]) for odd in (0, 1))
 
 
 def test_empty_table(spark):

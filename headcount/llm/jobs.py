@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headcount.llm import bpe, jaccard_join, mixing, quality, warc
+from headcount.llm import bpe, jaccard_join, mixing, quality, repeats, warc
 from headcount.llm.tables import word_count
 
 #: Sources of a corpus weigh these in turn, in code-point order.
@@ -77,3 +77,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose sets of four-word shingles are at least 85 % similar."""
     docs = _table(spark, data_dir, "documents")
     return jaccard_join.similar_groups(docs, width=4, percent=85)
+
+
+def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of every document that 50-byte strings of earlier documents cover."""
+    return repeats.remove_repeats(_table(spark, data_dir, "documents"), length=50, with_text=False)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headcount.llm import bpe, jaccard_join, mixing, quality, repeats, warc
+from headcount.llm import backoff, bpe, jaccard_join, language, mixing, quality, repeats, vectors, warc
 from headcount.llm.tables import word_count
 
 #: Sources of a corpus weigh these in turn, in code-point order.
@@ -82,3 +82,29 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes of every document that 50-byte strings of earlier documents cover."""
     return repeats.remove_repeats(_table(spark, data_dir, "documents"), length=50, with_text=False)
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings with the same label and a cosine of at least 0.98: links and components."""
+    return vectors.near_duplicate_vectors(_table(spark, data_dir, "embeddings"), cosine=0.98)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of every 50th embedding, the five others with the highest inner product, in steps of 1/256."""
+    table = _table(spark, data_dir, "embeddings")
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    whole = table.select(
+        F.col("vec_id").alias("id"), F.when(vectors.usable("embedding"), steps).alias("vector")
+    )
+    return vectors.top_products(whole, whole.where("id % 50 = 0"), k=5)
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every page, with text likelihoods learnt from documents of known language."""
+    model = language.fit_languages(_table(spark, data_dir, "documents"))
+    return language.identify_languages(_table(spark, data_dir, "pages"), model)
+
+
+def score_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean log score per word of every document under a model of all documents."""
+    return backoff.score_documents(_table(spark, data_dir, "documents"))

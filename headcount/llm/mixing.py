@@ -138,3 +138,15 @@ def mix_sources(
             .alias("taken"),
         )
     )
+
+
+def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
+    """The mix as documents: each row of `docs` as often as `mix` takes it, rounded to whole texts.
+
+    Documents that are not taken, and those without words, are left out.
+    """
+    copies = F.round(F.col("taken") / F.nullif("size", F.lit(0))).cast("int").alias("copies")
+    times = mix.select(F.col("doc_id").alias("taken_id"), copies).where("copies > 0").distinct()
+    joined = docs.join(times, F.col("doc_id") == F.col("taken_id"))
+    columns = [docs[name] for name in docs.columns]
+    return joined.select(*columns, F.explode(F.sequence(F.lit(1), "copies"))).drop("col")

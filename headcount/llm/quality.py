@@ -129,6 +129,25 @@ def fit_quality(
     return QualityModel(good, bad, curve)
 
 
+def _scores(texts: pa.Array, features: _Features, curve: tuple[float, ...]) -> np.ndarray:
+    found = [features((text.as_py() or "").encode("utf-8", "replace")) for text in texts]
+    line = np.array(found).reshape(-1, 3) @ np.array(curve[1:]) + curve[0]
+    return 1 / (1 + np.exp(-np.clip(line, -30, 30)))
+
+
+def keep_good(docs: DataFrame, model: QualityModel, at_least: float) -> DataFrame:
+    """Rows of `docs`, with all their columns, whose text scores `at_least` that much."""
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        good, bad, curve = shared.value
+        features = _Features(good, bad)
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(batch.column("text"), features, curve) >= at_least))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Probability that a document is good, from its whole text: doc_id, score.
 
@@ -142,12 +161,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
         good, bad, curve = shared.value
         features = _Features(good, bad)
         for batch in batches:
-            found = [
-                features((text.as_py() or "").encode("utf-8", "replace"))
-                for text in batch.column("text")
-            ]
-            line = np.array(found).reshape(-1, 3) @ np.array(curve[1:]) + curve[0]
-            scores = 1 / (1 + np.exp(-np.clip(line, -30, 30)))
+            scores = _scores(batch.column("text"), features, curve)
             yield pa.RecordBatch.from_pydict(
                 {"doc_id": batch.column("doc_id"), "score": pa.array(scores, pa.float64())}
             )

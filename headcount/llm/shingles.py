@@ -31,17 +31,21 @@ class Shingler:
         odd = [xxhash.xxh3_64_intdigest(b"%d" % i) | 1 for i in range(width)]
         self._factors = np.array(odd, dtype=np.uint64)
 
-    def __call__(self, text: str | None) -> np.ndarray:
-        """Sorted distinct shingles. A shorter text is one shingle; without words there are none."""
+    def words(self, text: str | None) -> np.ndarray:
+        """A hash of each word, in order."""
         words = (text or "").encode("utf-8", "replace").lower().split()
-        if not words:
-            return np.empty(0, np.uint64)
         if len(self._words) > _REMEMBERED:
             self._words.clear()
-        hashes = np.fromiter(map(self._words.__getitem__, words), np.uint64, len(words))
-        count = len(words) - self._width + 1
+        return np.fromiter(map(self._words.__getitem__, words), np.uint64, len(words))
+
+    def __call__(self, text: str | None) -> np.ndarray:
+        """Sorted distinct shingles. A shorter text is one shingle; without words there are none."""
+        hashes = self.words(text)
+        if not len(hashes):
+            return hashes
+        count = len(hashes) - self._width + 1
         if count < 1:
-            return mixed(np.array([(hashes * self._factors[: len(words)]).sum()], np.uint64))
+            return mixed(np.array([(hashes * self._factors[: len(hashes)]).sum()], np.uint64))
         total = np.zeros(count, np.uint64)
         for i, factor in enumerate(self._factors):
             total += hashes[i : i + count] * factor

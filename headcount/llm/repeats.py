@@ -53,30 +53,35 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def equal_strings(text: np.ndarray, length: int) -> np.ndarray:
     """Number the strings of `length` symbols that start at each position; equal ones alike.
 
-    `text` holds small non-negative numbers. At its end, strings are shorter.
+    `text` holds numbers from 0 to 30,000. At its end, strings are shorter.
     """
     text = np.r_[text.astype(np.int64) + 1, 0]  # a smallest symbol marks the end
-    size = len(text)
-    # Suffixes in order of their first `length` symbols at least.
-    rank, width = text + 1, 1
+    size, bits = len(text), int(text.max() + 1).bit_length()
+    # Suffixes in order of their first `length` symbols at least: first of as many as fit into one
+    # number, then of twice as many each time.
+    width = max(1, min(62 // bits, length))
+    key = np.zeros(size, np.int64)
+    for i in range(width):
+        key[: size - i] |= (text[i:] + 1)[: size - i] << (bits * (width - 1 - i))
     while True:
+        order = np.argsort(key)
+        if width >= length:
+            break
+        ordered = key[order]
+        rank = np.empty(size, np.int64)
+        rank[order] = np.cumsum(np.r_[True, ordered[1:] != ordered[:-1]])
         later = np.zeros(size, np.int64)
         later[: max(size - width, 0)] = rank[width:]
-        key = rank * (max(size, int(text.max())) + 2) + later
-        order = np.argsort(key, kind="stable")
-        rank = np.empty(size, np.int64)
-        rank[order] = np.cumsum(np.r_[0, key[order][1:] != key[order][:-1]]) + 1
+        key = rank * (size + 1) + later
         width *= 2
-        if width > length:
-            break
     transform = text[order - 1]
     # Row j starts with the j-th smallest symbol of the transform, followed by row follow[j].
-    follow = np.argsort(transform, kind="stable")
+    follow = np.argsort(transform.astype(np.int16), kind="stable").astype(np.int32)
     first = transform[follow]
     begins = np.r_[True, first[1:] != first[:-1]]
     joined = np.flatnonzero(~begins)
     for _ in range(length - 1):
-        interval = np.cumsum(begins)
+        interval = np.cumsum(begins, dtype=np.int32)
         split = interval[follow[joined]] != interval[follow[joined - 1]]
         if not split.any():
             break

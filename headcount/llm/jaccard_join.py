@@ -30,7 +30,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from headcount.llm.components import connected_components
 from headcount.llm.shingles import Shingler, mixed
-from headcount.llm.tables import drop_staged, staged
+from headcount.llm.tables import drop_staged, free_shuffles, staged
 
 #: Up to this many differing elements, signatures combine two parts each.
 _FEW = 3
@@ -248,6 +248,8 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         "shared",
     )
     drop_staged(described)
+    del signed, shared, described
+    free_shuffles(docs.sparkSession)
     commonest = Window.partitionBy("id", F.pmod("sign", F.lit(2))).orderBy(F.desc("n"), "sign")
     members = (
         members.join(members.groupBy("sign").agg(F.count("*").alias("n")), "sign")
@@ -275,6 +277,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         .agg(F.max("text").alias("text")),
         "texts",
     )
+    free_shuffles(docs.sparkSession)
     hub = members.groupBy("sign").agg(F.max(F.struct("weight", "id")).alias("hub"))
     pairs = (
         members.join(hub, "sign")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headcount.llm.shingles import mixed
-from headcount.llm.tables import drop_staged, staged
+from headcount.llm.tables import drop_staged, free_shuffles, staged
 
 #: Segments are joined until the text to be searched has this many bytes.
 _SEARCH_BYTES = 1 << 20
@@ -194,6 +194,8 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         .mapInArrow(cut, "anchor long, segment binary, id long, start long"),
         "segments",
     )
+    del found, shared
+    free_shuffles(docs.sparkSession)
     # Copies of a segment count once, before anything moves.
     distinct = segments.groupBy("anchor", "segment").agg(F.min("id").alias("id"), F.max("id").alias("last"))
     alone = F.count("*").over(Window.partitionBy("anchor")) == 1
@@ -222,6 +224,8 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         "spans",
     )
     drop_staged(segments, distinct)
+    del segments, distinct, searched, whole, firsts, alone
+    free_shuffles(docs.sparkSession)
     return spans
 
 

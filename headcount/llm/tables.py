@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headcount.sources.locations import scratch_root
@@ -43,3 +44,13 @@ def drop_staged(*tables: DataFrame) -> None:
 def word_count(text) -> F.Column:
     """Number of words of a text column; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of steps that are over and no longer referred to.
+
+    It does so when the driver's JVM collects garbage, which may not happen for half an hour. Call
+    this between steps that each shuffle about as much as the whole input.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()

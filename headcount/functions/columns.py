@@ -51,8 +51,10 @@ def pct_label(pct: Column | str) -> Column:
 
 
 def pct_text(pct: Column | str, template: str = "%s Pct") -> Column:
-    """A percentage written into a printf-style template, unrounded."""
-    return F.format_string(template, _col(pct))
+    """A percentage written into a printf-style template, unrounded and without an exponent."""
+    text = _col(pct).cast("string")
+    digits = F.rtrim(_col(pct).cast("decimal(38,30)").cast("string"), F.lit("0"))
+    return F.format_string(template, F.when(text.contains("E-"), digits).otherwise(text))
 
 
 def value_if_key_null(key: Column | str, value: Column | str) -> Column:

@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The patterns end in \z, since $ would also accept a line break after the value.
 # Month/day/four-digit year; month and day with or without a leading zero; year 0000 is not a
 # calendar year.
-US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}$"
+US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 # A whole number, optionally signed, with surrounding spaces.
-WHOLE_NUMBER_PATTERN = r"^ *[+-]?[0-9]+ *$"
+WHOLE_NUMBER_PATTERN = r"^ *[+-]?[0-9]+ *\z"
 # A plain decimal number (no thousands separator, currency sign or exponent), with
 # surrounding spaces.
-DECIMAL_PATTERN = r"^ *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+) *$"
+DECIMAL_PATTERN = r"^ *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+) *\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -11,6 +11,21 @@ from headcount.functions.columns import value_if_key_null
 from headcount.schemas import MONTHS
 
 
+def exact_mean(value: Column | str) -> Column:
+    """Mean of the non-null values of a group, the same in whatever order Spark adds them.
+
+    Values are added as decimals. If one of them does not fit a decimal exactly, the group falls
+    back to adding doubles, so that no value is lost.
+    """
+    value = F.col(value) if isinstance(value, str) else value
+    exact = value.try_cast("decimal(28,10)")
+    misfit = value.isNotNull() & ~F.coalesce(exact.cast("double") == value, F.lit(False))
+    total = F.try_sum(exact).cast("double")
+    return F.when(
+        (F.count_if(misfit) == 0) & total.isNotNull(), total / F.count(value)
+    ).otherwise(F.avg(value))
+
+
 def range_stats(
     df: DataFrame,
     keys: Sequence[Column | str],
@@ -27,7 +42,7 @@ def range_stats(
     `count_rows` name optional counts of non-null values and of all rows.
     """
     value = F.col(value) if isinstance(value, str) else value
-    mean = F.avg(value)
+    mean = exact_mean(value)
     if mean_scale is not None:
         mean = F.bround(mean, mean_scale)
     aggs = [
@@ -55,7 +70,8 @@ def share_of_total(
     aggregate's shuffle, and inlines it, so no group is moved or collected to compute it.
     """
     total = counts.select(F.sum(count_col)).scalar()
-    pct = F.col(count_col) / total * F.lit(100)
+    # Multiplied first: 23 of 160 is then exactly 14.375, which rounds as a tie.
+    pct = F.col(count_col) * F.lit(100) / total
     if scale is not None:
         pct = F.bround(pct, scale)
     return counts.withColumn(pct_col, pct)

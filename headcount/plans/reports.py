@@ -289,35 +289,29 @@ def pay_within_band(employees: DataFrame, grid: DataFrame) -> DataFrame:
     """Per grid row, how many paid employee rows of its position sit below, within and above
     its hourly band (position matched exactly; all statuses and repeats counted).
 
-    Employee rows are first reduced to counts per (position, pay) map-side, so the join with
-    the grid sees distinct pay values per position rather than employee rows. A grid position
-    with two band rows gives two output rows. A null bound counts no row on its side, and
-    `within_band` needs both bounds.
+    Employee rows meet the small grid where they are read and are counted per band row there, so
+    only those counts move. A grid position with two band rows gives two output rows. A null bound
+    counts no row on its side, and `within_band` needs both bounds.
     """
     pay = F.col("pay_rate")
-    per_pay = (
-        employees.where(pay.isNotNull() & F.col("position").isNotNull())
-        .groupBy("position", "pay_rate")
-        .agg(F.count(F.lit(1)).alias("_rows"))
-    )
     bands = grid.select(
         F.monotonically_increasing_id().alias("_band"), "position", "hourly_min", "hourly_max"
     )
-    low, high, rows = F.col("hourly_min"), F.col("hourly_max"), F.col("_rows")
-    joined = bands.join(per_pay, "position", "left")
-
-    def rows_where(condition):
-        return F.coalesce(F.sum(F.when(condition, rows)), F.lit(0)).cast("bigint")
-
-    return (
-        joined.groupBy("_band", "position", "hourly_min", "hourly_max")
+    low, high = F.col("hourly_min"), F.col("hourly_max")
+    counted = (
+        employees.where(pay.isNotNull())
+        .select("position", "pay_rate")
+        .join(bands, "position")
+        .groupBy("_band")
         .agg(
-            rows_where(pay.isNotNull()).alias("paid_employees"),
-            rows_where(pay < low).alias("below_band"),
-            rows_where((pay >= low) & (pay <= high)).alias("within_band"),
-            rows_where(pay > high).alias("above_band"),
+            F.count(F.lit(1)).alias("paid_employees"),
+            F.count_if(pay < low).alias("below_band"),
+            F.count_if((pay >= low) & (pay <= high)).alias("within_band"),
+            F.count_if(pay > high).alias("above_band"),
         )
-        .drop("_band")
+    )
+    return bands.join(counted, "_band", "left").drop("_band").fillna(
+        0, subset=["paid_employees", "below_band", "within_band", "above_band"]
     )
 
 

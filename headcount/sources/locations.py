@@ -67,5 +67,10 @@ def output_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
 
 
 def stream_checkpoint(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Checkpoint folder of one streaming job over one input dataset."""
-    return _join(checkpoint_root(spark), dataset_slot(data_dir), name)
+    """Checkpoint folder of one streaming job over one input dataset into one tables folder.
+
+    Progress belongs to the table it was written to: with another tables folder, the stream starts
+    anew instead of taking rows as written that the new table does not have.
+    """
+    tables = dataset_slot(tables_root(spark))
+    return _join(checkpoint_root(spark), dataset_slot(data_dir), tables, name)

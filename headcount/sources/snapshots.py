@@ -1,8 +1,9 @@
 """Versioned snapshots for tables that are upserted rather than appended.
 
 A snapshot table is a folder of complete versions, `v=<n>/`, each written by one Spark job.
-A version counts only once its job committed (Spark writes `_SUCCESS` last), so a reader never
-sees a half-written upsert, and a replayed write of version n replaces only version n.
+A version counts once a marker file, written after its job has ended, says that it is complete. A
+reader never sees a half-written upsert, whatever markers Spark's own committer is set to leave, and
+a replayed write of version n replaces only version n.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 _PREFIX = "v="
+_COMMITTED = "_COMMITTED"
 
 
 def hadoop_fs(spark: SparkSession, path: str):
@@ -19,6 +21,19 @@ def hadoop_fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def write_committed(df: DataFrame, path: str) -> None:
+    """Write a folder of rows, replacing it, and then mark it as complete."""
+    df.write.mode("overwrite").parquet(path)
+    fs, folder, jvm = hadoop_fs(df.sparkSession, path)
+    fs.create(jvm.org.apache.hadoop.fs.Path(folder, _COMMITTED), True).close()
+
+
+def is_committed(fs, folder, jvm) -> bool:
+    """Whether a folder is complete (tables written before the marker existed have Spark's)."""
+    names = (_COMMITTED, "_SUCCESS")
+    return any(fs.exists(jvm.org.apache.hadoop.fs.Path(folder, name)) for name in names)
+
+
 def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
     """Version numbers whose write has committed, ascending."""
     fs, root, jvm = hadoop_fs(spark, table_dir)
@@ -28,7 +43,7 @@ def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
     for status in fs.listStatus(root):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            if is_committed(fs, status.getPath(), jvm):
                 versions.append(int(name[len(_PREFIX):]))
     return sorted(versions)
 
@@ -54,5 +69,5 @@ def read_snapshot(
 def write_snapshot(df: DataFrame, table_dir: str, version: int) -> str:
     """Write a complete version; rewriting the same version number replaces it whole."""
     path = version_path(table_dir, version)
-    df.write.mode("overwrite").parquet(path)
+    write_committed(df, path)
     return path

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from headcount.functions.columns import gender, pct_label
 from headcount.functions.parsing import parse_decimal, parse_us_date
-from headcount.operators.stats import share_of_total
+from headcount.operators.stats import exact_mean, share_of_total
 from headcount.schemas import MONTHS, NOT_AN_EXIT
 from headcount.sources.snapshots import write_snapshot
 from headcount.streaming.sources import with_trigger
@@ -40,7 +40,7 @@ def pay_by_gender_stream(rows: DataFrame) -> DataFrame:
     pay = parse_decimal("pay_rate")
     return rows.groupBy(gender("sex").alias("gender")).agg(
         F.min(pay).alias("min_pay"),
-        F.bround(F.avg(pay), 2).alias("avg_pay"),
+        F.bround(exact_mean(pay), 2).alias("avg_pay"),
         F.max(pay).alias("max_pay"),
     )
 

@@ -51,7 +51,7 @@ def merge_into_roster(table_dir: str) -> Callable[[DataFrame, int], None]:
 
     def append(updated: DataFrame, batch_id: int) -> None:
         path = f"{_changes_dir(table_dir)}/{_BATCH_PREFIX}{batch_id:012d}"
-        updated.write.mode("overwrite").parquet(path)
+        snapshots.write_committed(updated, path)
 
     return append
 
@@ -81,7 +81,7 @@ def _committed_batches(spark: SparkSession, table_dir: str) -> list[tuple[int, s
         name = status.getPath().getName()
         number = name[len(_BATCH_PREFIX):]
         if status.isDirectory() and name.startswith(_BATCH_PREFIX) and number.isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            if snapshots.is_committed(fs, status.getPath(), jvm):
                 out.append((int(number), status.getPath().toString()))
     return sorted(out)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import time
 import uuid
 from weakref import WeakKeyDictionary
 
@@ -52,5 +53,7 @@ def free_shuffles(spark: SparkSession) -> None:
     It does so when the driver's JVM collects garbage, which may not happen for half an hour. Call
     this between steps that each shuffle about as much as the whole input.
     """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):  # Python's references to the JVM's objects go a moment after the first
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(1)

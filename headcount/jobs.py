@@ -342,6 +342,16 @@ def tenure_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.tenure_distribution(current, latest_export)
 
 
+def hire_retention_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hires per recruiting source and year, and the share still employed after one year."""
+    needed = ["employee_number", "exported_at", "source", "hire_date", "termination_date"]
+    current = latest_per_key(raw_employees(spark, data_dir).select(*needed)).withColumns(
+        {c: parse_us_date(c) for c in ("hire_date", "termination_date")}
+    )
+    latest_export = current.select(F.to_date(F.max("exported_at"))).scalar()
+    return reports.hire_retention_by_source(current, latest_export)
+
+
 # Suites --------------------------------------------------------------------------------
 
 

@@ -443,3 +443,31 @@ def exit_reason_share_folded(
     )
     shares = share_of_total(counts, "exits", "pct", scale=2)
     return shares.withColumn("pct_label", pct_label("pct"))
+
+
+def hire_retention_by_source(
+    roster: DataFrame, as_of: Column, days_per_year: int = DAYS_PER_YEAR
+) -> DataFrame:
+    """Per recruiting source and hire year: hires, and the share still employed after a year.
+
+    Takes one typed row per employee (the current roster). Only hires at least a year before
+    `as_of` can be judged; of these, the retained have no termination date or one at least a year
+    after the hire. The rate is null where no hire can be judged yet.
+    """
+    hire = F.col("hire_date")
+    measured = F.datediff(as_of, hire) >= days_per_year
+    served = contract_days() >= days_per_year
+    retained = measured & (F.col("termination_date").isNull() | served)
+    return (
+        roster.where(hire.isNotNull())
+        .groupBy("source", F.year(hire).alias("hire_year"))
+        .agg(
+            F.count(F.lit(1)).alias("hires"),
+            F.count_if(measured).alias("measured"),
+            F.count_if(retained).alias("retained"),
+        )
+        .withColumn(
+            "retention_rate",
+            F.when(F.col("measured") > 0, F.col("retained") / F.col("measured")),
+        )
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from headcount.plans import reports
 from headcount.sources.typed import type_employees, type_recruiting_costs, type_salary_grid
@@ -210,3 +211,18 @@ def test_exit_reason_share_folded(spark):
     raw = spark.createDataFrame(raw_employee_rows(reasons, ("exit_reason",)), RAW_EMPLOYEES)
     got = sorted(rows(reports.exit_reason_share_folded(raw)))
     assert got == [("moved", 3, 75.0, "75.0%"), ("pay", 1, 25.0, "25.0%")]
+
+
+def test_hire_retention_counts_only_hires_a_year_old(spark):
+    people = [
+        ("Web", "2024-01-10", None), ("Web", "2024-01-10", "2025-01-08"),  # 364 days
+        ("Web", "2024-01-10", "2025-01-09"), ("Web", "2024-05-01", "2024-04-01"),
+        ("Web", "2025-06-02", None), ("Web", None, None), (None, "2025-06-01", None),
+    ]
+    roster_rows = spark.createDataFrame(people, "source string, h string, t string").select(
+        "source", F.to_date("h").alias("hire_date"), F.to_date("t").alias("termination_date")
+    )
+    got = reports.hire_retention_by_source(roster_rows, F.lit("2026-06-01").cast("date"))
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(
+        map(str, [("Web", 2024, 4, 4, 2, 0.5), ("Web", 2025, 1, 0, 0, None), (None, 2025, 1, 1, 1, 1.0)])
+    )

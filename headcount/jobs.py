@@ -1,7 +1,8 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the input tables.
 
-The input folder holds `employees.parquet`, `recruiting_costs.parquet` and
-`salary_grid.parquet` (raw rows as exported). Jobs that write tables put them under
+The input folder holds `employees`, `recruiting_costs` and `salary_grid`, raw rows as exported,
+each as `.parquet` or as delimited text, `.csv` (employees separated by semicolons, the others by
+commas). Jobs that write tables put them under
 `headcount.sources.locations.output_dir` for that input folder; jobs that stream keep their
 progress under `headcount.sources.locations.stream_checkpoint`. Every job returns a lazy
 DataFrame of its result (for writing jobs, the table as written).
@@ -9,7 +10,7 @@ DataFrame of its result (for writing jobs, the table as written).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headcount.functions.parsing import parse_us_date
@@ -19,7 +20,7 @@ from headcount.plans import reconcile, reports, roster
 from headcount.plans.suite import run_concurrently, run_report_suite
 from headcount.schemas import RAW_EMPLOYEES
 from headcount.sources import locations, readers, snapshots, typed
-from headcount.sources.writers import write_table
+from headcount.sources.writers import write_scratch, write_table
 from headcount.streaming import aggregates, ingest, roster_merge
 from headcount.streaming.sources import employee_stream
 
@@ -32,9 +33,18 @@ def _path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
+def _read(spark: SparkSession, data_dir: str, table: str, reader) -> DataFrame:
+    """One raw input, from the Parquet table if there is one, else from the delimited export."""
+    text = f"{data_dir.rstrip('/')}/{table}.csv"
+    fs, parquet_path, jvm = snapshots.hadoop_fs(spark, _path(data_dir, table))
+    if not fs.exists(parquet_path) and fs.exists(jvm.org.apache.hadoop.fs.Path(text)):
+        return reader(spark, text, fmt="csv", multi_line=True)
+    return reader(spark, _path(data_dir, table))
+
+
 def raw_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw employee export rows of a data folder."""
-    return readers.read_employees(spark, _path(data_dir, "employees"))
+    return _read(spark, data_dir, "employees", readers.read_employees)
 
 
 def typed_employees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,13 +55,13 @@ def typed_employees(spark: SparkSession, data_dir: str) -> DataFrame:
 def typed_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recruiting cost rows of a data folder, typed (not written)."""
     return typed.type_recruiting_costs(
-        readers.read_recruiting_costs(spark, _path(data_dir, "recruiting_costs"))
+        _read(spark, data_dir, "recruiting_costs", readers.read_recruiting_costs)
     )
 
 
 def typed_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The salary grid rows of a data folder, typed (not written)."""
-    return typed.type_salary_grid(readers.read_salary_grid(spark, _path(data_dir, "salary_grid")))
+    return typed.type_salary_grid(_read(spark, data_dir, "salary_grid", readers.read_salary_grid))
 
 
 # Loads ---------------------------------------------------------------------------------
@@ -177,9 +187,30 @@ def roster_changes_between(
 
 
 def roster_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the version history table from all exports and return it."""
-    out = locations.output_dir(spark, data_dir, "roster", "history")
-    return write_table(roster.roster_history(raw_employees(spark, data_dir)), out)
+    """Merge the exports into the version history table and return it.
+
+    Export rows that are new are stored for good, so exports may arrive in separate runs and in any
+    order. A history version has the number of the last stored exports that it covers; after a stop
+    in between, the next run catches up.
+    """
+    exports = locations.output_dir(spark, data_dir, "roster", "exports")
+    table = locations.output_dir(spark, data_dir, "roster", "history")
+    rows = raw_employees(spark, data_dir)
+    known = snapshots.read_versions(spark, exports)
+    version = (snapshots.latest_version(spark, exports) or 0) + 1
+    new = rows.distinct() if known is None else rows.subtract(known)
+    snapshots.write_snapshot(new, exports, version)
+    rows = snapshots.read_versions(spark, exports)
+    covered = snapshots.latest_version(spark, table)
+    if covered is None:
+        history = roster.roster_history(rows)
+    else:
+        history = roster.merge_history(
+            spark.read.parquet(snapshots.version_path(table, covered)),
+            rows,
+            snapshots.read_versions(spark, exports, after=covered),
+        )
+    return spark.read.parquet(snapshots.write_snapshot(history, table, version))
 
 
 def active_headcount_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -352,6 +383,28 @@ def hire_retention_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.hire_retention_by_source(current, latest_export)
 
 
+def _typed_roster(spark: SparkSession, data_dir: str, *columns: str) -> tuple[DataFrame, Column]:
+    """Some typed columns of the current roster, and the date of the latest export."""
+    needed = ["employee_number", "exported_at", *columns]
+    current = latest_per_key(raw_employees(spark, data_dir).select(*needed))
+    dates = {c: parse_us_date(c) for c in columns if c.endswith("_date")}
+    return current.withColumns(dates), current.select(F.to_date(F.max("exported_at"))).scalar()
+
+
+def tenure_survival_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each department's hires still employed after any length of service."""
+    return reports.tenure_survival_by_department(
+        *_typed_roster(spark, data_dir, "department", "hire_date", "termination_date")
+    )
+
+
+def shareable_roster(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Publish pay and performance by traits that at least k employees share."""
+    current = typed.type_employees(roster.current_roster(raw_employees(spark, data_dir)))
+    out = locations.output_dir(spark, data_dir, "published", "roster")
+    return write_table(reports.shareable_roster(current, int(k)), out)
+
+
 # Suites --------------------------------------------------------------------------------
 
 
@@ -367,7 +420,7 @@ def _suite(spark: SparkSession, data_dir: str, employees: DataFrame, name: str)
     # Each input is typed and written once; every report then reads only its columns.
     written = run_concurrently(
         [
-            (lambda name=name, make=make: write_table(make(), f"{inputs_dir}/{name}"))
+            (lambda name=name, make=make: write_scratch(make(), f"{inputs_dir}/{name}"))
             for name, make in sources.items()
         ]
     )
@@ -399,18 +452,43 @@ def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return employee_stream(spark, data_dir, file_glob="employees.parquet")
 
 
+def _stream_folders(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """Table and checkpoint of one stream.
+
+    A stream never reads a file again. Where all rows are in one file, a new edition of that file
+    therefore gets a table and a checkpoint of its own.
+    """
+    fs, path, _ = snapshots.hadoop_fs(spark, _path(data_dir, "employees"))
+    edition = "parts"
+    if fs.exists(path) and fs.getFileStatus(path).isFile():
+        status = fs.getFileStatus(path)
+        edition = f"{status.getModificationTime()}-{status.getLen()}"
+    return (
+        locations.output_dir(spark, data_dir, "stream", name, edition),
+        locations.stream_checkpoint(spark, data_dir, f"{name}/{edition}"),
+    )
+
+
 def incremental_employee_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream export rows into the typed employees table; return the table once drained."""
-    table = locations.output_dir(spark, data_dir, "stream", "employees")
-    checkpoint = locations.stream_checkpoint(spark, data_dir, "employee_ingest")
+    table, checkpoint = _stream_folders(spark, data_dir, "employees")
     ingest.start_employee_ingest(_stream(spark, data_dir), table, checkpoint).awaitTermination()
     return spark.read.parquet(table)
 
 
+def employee_csv_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the delimited files in `employees.csv/` into a typed table; return it once drained."""
+    table = locations.output_dir(spark, data_dir, "stream", "delimited_employees")
+    checkpoint = locations.stream_checkpoint(spark, data_dir, "delimited_employees")
+    folder = f"{data_dir.rstrip('/')}/employees.csv"
+    ingest.start_delimited_ingest(spark, folder, table, checkpoint).awaitTermination()
+    rows = snapshots.read_versions(spark, table)
+    return rows if rows is not None else typed.type_employees(spark.createDataFrame([], RAW_EMPLOYEES))
+
+
 def roster_merge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert streamed export rows into the roster table; return the roster once drained."""
-    table = locations.output_dir(spark, data_dir, "stream", "roster")
-    checkpoint = locations.stream_checkpoint(spark, data_dir, "roster_merge")
+    table, checkpoint = _stream_folders(spark, data_dir, "roster")
     roster_merge.start_roster_merge(_stream(spark, data_dir), table, checkpoint).awaitTermination()
     current = roster_merge.read_roster(spark, table)
     return current if current is not None else spark.createDataFrame([], RAW_EMPLOYEES)
@@ -418,14 +496,13 @@ def roster_merge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_streamed_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintenance: write the streamed roster as a snapshot so reads skip older changes."""
-    table = locations.output_dir(spark, data_dir, "stream", "roster")
+    table, _ = _stream_folders(spark, data_dir, "roster")
     compacted = roster_merge.compact_roster(spark, table)
     return compacted if compacted is not None else spark.createDataFrame([], RAW_EMPLOYEES)
 
 
 def _stream_result(spark, data_dir, name, aggregate, finish=None) -> DataFrame:
-    table = locations.output_dir(spark, data_dir, "stream", name)
-    checkpoint = locations.stream_checkpoint(spark, data_dir, name)
+    table, checkpoint = _stream_folders(spark, data_dir, name)
     aggregates.start_result_table(aggregate, table, checkpoint, finish).awaitTermination()
     result = snapshots.read_snapshot(spark, table)
     if result is None:

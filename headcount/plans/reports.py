@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headcount.functions.columns import (
@@ -321,32 +321,51 @@ def turnover_by_year(roster: DataFrame) -> DataFrame:
 
     Takes one typed row per employee (the current roster). An employee counts at a year's
     start when hired before January 1 and not terminated before it, at its end when hired by
-    December 31 and not terminated by then. Each employee expands to the years from their hire
-    year to their termination year (or to the last year with a hire or termination), so the
-    work is linear in employees and the aggregate combines map-side.
+    December 31 and not terminated by then. A department has a row for each year in which it had
+    staff or hired, among the years in which anyone at all was hired or left. Hires and exits are
+    counted per department and year, and headcounts are running sums over those few counts.
     """
     hire, term = F.col("hire_date"), F.col("termination_date")
-    dated = roster.where(hire.isNotNull()).select("department", "hire_date", "termination_date")
-    last_year = dated.select(
-        F.greatest(F.max(F.year(hire)), F.max(F.year(term))).alias("y")
-    ).scalar()
-    spans = dated.withColumn(
-        "year",
-        F.explode(
-            F.sequence(F.year(hire), F.greatest(F.year(hire), F.coalesce(F.year(term), last_year)))
-        ),
+    # A termination before the hire date is an exit in that year but never was headcount.
+    stays = F.when(term < hire, 0).otherwise(1)
+    leaves = F.year(term) >= F.year(hire)
+
+    def event(year, hired, change, left):
+        return F.struct(
+            year.alias("year"), hired.alias("hired"), change.alias("change"), left.alias("left")
+        )
+
+    hired = event(F.year(hire), F.lit(1), stays, F.lit(0))
+    left = F.when(leaves, event(F.year(term), F.lit(0), -stays, F.lit(1)))
+    counts = (
+        roster.where(hire.isNotNull())
+        .select("department", F.explode(F.array(hired, left)).alias("e"))
+        .where("e is not null")
+        .groupBy("department", "e.year")
+        .agg(*[F.sum(f"e.{c}").alias(c) for c in ("hired", "change", "left")])
+    )
+    years = counts.select(F.collect_set("year")).scalar()
+    quiet = counts.select("department").distinct().select(
+        "department", F.explode(years).alias("year"), *[F.lit(0).alias(c) for c in ("hired", "change", "left")]
     )
-    start = F.make_date(F.col("year"), F.lit(1), F.lit(1))
-    end = F.make_date(F.col("year"), F.lit(12), F.lit(31))
-    per_year = spans.groupBy("department", "year").agg(
-        F.count_if((hire < start) & (term.isNull() | (term >= start))).alias("headcount_start"),
-        F.count_if((hire <= end) & (term.isNull() | (term > end))).alias("headcount_end"),
-        F.count_if(F.year(term) == F.col("year")).alias("leavers"),
+    so_far = Window.partitionBy("department").orderBy("year")
+    per_year = (
+        counts.unionByName(quiet)
+        .groupBy("department", "year")
+        .agg(*[F.sum(c).alias(c) for c in ("hired", "change", "left")])
+        .withColumn("headcount_end", F.sum("change").over(so_far))
+        .withColumn("headcount_start", F.col("headcount_end") - F.col("change"))
+        .where("headcount_start > 0 or hired > 0")
     )
     mean_headcount = (F.col("headcount_start") + F.col("headcount_end")) / F.lit(2.0)
-    return per_year.withColumn(
-        "turnover", F.when(mean_headcount > 0, F.col("leavers") / mean_headcount)
-    ).withColumnRenamed("year", "calendar_year")
+    return per_year.select(
+        "department",
+        F.col("year").alias("calendar_year"),
+        "headcount_start",
+        "headcount_end",
+        F.col("left").alias("leavers"),
+        F.when(mean_headcount > 0, F.col("left") / mean_headcount).alias("turnover"),
+    )
 
 
 def pay_gap_by_position(employees: DataFrame) -> DataFrame:
@@ -471,3 +490,53 @@ def hire_retention_by_source(
             F.when(F.col("measured") > 0, F.col("retained") / F.col("measured")),
         )
     )
+
+
+def tenure_survival_by_department(roster: DataFrame, latest_export: Column) -> DataFrame:
+    """Share of hires still employed after each length of service (Kaplan-Meier estimate).
+
+    Takes one typed row per employee (the current roster) and the date of the latest export. Staff
+    who have not left by then count with the tenure they have so far. Per department and tenure in
+    days at which someone left: leavers, at_risk (employees with at least that tenure), and
+    survival. People hired later, or terminated before their hire date, are left out.
+    """
+    hire, term = F.col("hire_date"), F.col("termination_date")
+    left = F.coalesce(term <= latest_export, F.lit(False))
+    tenures = (
+        roster.where((hire <= latest_export) & (term.isNull() | (term >= hire)))
+        .select(
+            "department",
+            F.datediff(F.when(left, term).otherwise(latest_export), hire).alias("tenure_days"),
+            left.alias("left"),
+        )
+        .groupBy("department", "tenure_days")
+        .agg(F.count_if("left").alias("leavers"), F.count("*").alias("n"))
+    )
+    # At most one row per department and day of tenure is left for the windows.
+    longest_first = Window.partitionBy("department").orderBy(F.desc("tenure_days"))
+    shortest_first = Window.partitionBy("department").orderBy("tenure_days")
+    stayed = 1 - F.col("leavers") / F.col("at_risk")
+    return (
+        tenures.withColumn("at_risk", F.sum("n").over(longest_first))
+        .where("leavers > 0")
+        .withColumn("survival", F.product(stayed).over(shortest_first))
+        .select("department", "tenure_days", "leavers", "at_risk", "survival")
+    )
+
+
+def shareable_roster(roster: DataFrame, k: int = 5) -> DataFrame:
+    """Pay and performance by broad traits, without anyone who shares them with fewer than k - 1.
+
+    Takes one typed row per employee (the current roster). Traits are state, department, gender and
+    decade of birth; null is a trait like any other. One row per published employee.
+    """
+    decade = (F.floor(F.year("birth_date") / 10) * 10).cast("int")
+    people = roster.select(
+        F.struct("state", "department", gender("sex").alias("gender"), decade.alias("birth_decade")).alias("traits"),
+        "pay_rate",
+        "performance",
+    )
+    common = people.groupBy("traits").agg(F.count("*").alias("n")).where(F.col("n") >= k)
+    return people.join(common.select("traits"), "traits", "left_semi").select(
+        "traits.*", "pay_rate", "performance"
+    )

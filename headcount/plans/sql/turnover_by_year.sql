@@ -37,7 +37,9 @@ c AS (
     count(*) FILTER (WHERE hire_date < make_date(year, 1, 1) AND (termination_date IS NULL OR termination_date >= make_date(year, 1, 1))) AS headcount_start,
     count(*) FILTER (WHERE hire_date <= make_date(year, 12, 31) AND (termination_date IS NULL OR termination_date > make_date(year, 12, 31))) AS headcount_end,
     count(*) FILTER (WHERE year(termination_date) = year) AS leavers
-  FROM s GROUP BY department, year
+  FROM s
+  WHERE year IN (SELECT year(hire_date) FROM d UNION SELECT year(termination_date) FROM d WHERE year(termination_date) >= year(hire_date))
+  GROUP BY department, year
 )
 SELECT department, CAST(year AS INTEGER) AS calendar_year, headcount_start, headcount_end, leavers,
   CASE WHEN (headcount_start + headcount_end) / 2.0 > 0 THEN leavers / ((headcount_start + headcount_end) / 2.0) END AS turnover

@@ -35,13 +35,17 @@ def csv_scan(
     """Headered delimited text, every column read as a string (no type inference).
 
     `multi_line` accepts quoted values that contain line breaks (long free-text comments);
-    Spark then reads each file as one split, so leave it off for files without them.
+    Spark then reads each file as one split, so leave it off for files without them. A quote
+    inside a quoted value is doubled. An empty field is null, a quoted empty one is empty text.
     """
     return (
         spark.read.option("header", True)
         .option("sep", sep)
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
+        .option("escape", '"')
+        .option("nullValue", "\0")
+        .option("enforceSchema", False)  # files of one folder must agree on their header
         .option("multiLine", multi_line)
         .csv(path)
     )
@@ -93,7 +97,7 @@ def read_employees(
 ) -> DataFrame:
     """Raw employee export rows: the id as bigint, the export stamp, everything else as text.
 
-    A delimited export carries no stamp column of its own; pass the time the export was
+    A delimited export may carry no stamp column of its own; pass the time the export was
     taken as `exported_at` to stamp every row of it.
     """
     df = _read(spark, path, fmt, sep, multi_line)
@@ -114,16 +118,24 @@ def read_employees(
 
 
 def read_recruiting_costs(
-    spark: SparkSession, path: str, fmt: str = "parquet", sep: str = ","
+    spark: SparkSession,
+    path: str,
+    fmt: str = "parquet",
+    sep: str = ",",
+    multi_line: bool = False,
 ) -> DataFrame:
     """Recruiting spend rows, bound by name (text columns are typed by the load step)."""
-    df = _read(spark, path, fmt, sep)
+    df = _read(spark, path, fmt, sep, multi_line)
     return bind_columns(df, RECRUITING_COSTS.fieldNames(), RECRUITING_COST_CSV_HEADERS)
 
 
 def read_salary_grid(
-    spark: SparkSession, path: str, fmt: str = "parquet", sep: str = ","
+    spark: SparkSession,
+    path: str,
+    fmt: str = "parquet",
+    sep: str = ",",
+    multi_line: bool = False,
 ) -> DataFrame:
     """Salary band rows, bound by name (text columns are typed by the load step)."""
-    df = _read(spark, path, fmt, sep)
+    df = _read(spark, path, fmt, sep, multi_line)
     return bind_columns(df, SALARY_GRID.fieldNames(), SALARY_GRID_CSV_HEADERS)

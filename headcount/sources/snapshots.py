@@ -66,6 +66,15 @@ def read_snapshot(
     return None if version is None else spark.read.parquet(version_path(table_dir, version))
 
 
+def read_versions(spark: SparkSession, table_dir: str, after: int = -1) -> DataFrame | None:
+    """The rows of all committed versions newer than `after` together, or None without any.
+
+    For tables whose versions each hold only the rows that were new.
+    """
+    paths = [version_path(table_dir, v) for v in committed_versions(spark, table_dir) if v > after]
+    return spark.read.parquet(*paths) if paths else None
+
+
 def write_snapshot(df: DataFrame, table_dir: str, version: int) -> str:
     """Write a complete version; rewriting the same version number replaces it whole."""
     path = version_path(table_dir, version)

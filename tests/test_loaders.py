@@ -37,9 +37,8 @@ def test_employee_csv_round_trip(spark, sf001, scratch):
     )
     back = readers.read_employees(spark, f"{out}/employees", fmt="csv", sep=";")
     assert back.columns == list(RAW_EMPLOYEE_COLUMNS)
-    # A delimited file cannot tell empty text from a missing value: both read back as null.
-    expected = [tuple(None if v == "" else v for v in r) for r in raw.collect()]
-    ok, why = rows_match(back.collect(), expected)
+    # Empty text is a quoted empty field, a missing value an empty one.
+    ok, why = rows_match(back.collect(), [tuple(r) for r in raw.collect()])
     assert ok, why
 
 

@@ -148,6 +148,28 @@ def test_turnover_by_year(emp):
     assert len(got) == 7
 
 
+def test_turnover_adds_one_year_for_a_far_date(spark):
+    data = [("Ops", dt.date(2010, 1, 1), dt.date(9999, 12, 31)), ("IT", dt.date(2011, 1, 1), None)]
+    roster = spark.createDataFrame(data, "department string, hire_date date, termination_date date")
+    got = sorted(rows(reports.turnover_by_year(roster)))
+    assert got == [
+        ("IT", 2011, 0, 1, 0, 0.0), ("IT", 9999, 1, 1, 0, 0.0),
+        ("Ops", 2010, 0, 1, 0, 0.0), ("Ops", 2011, 1, 1, 0, 0.0), ("Ops", 9999, 1, 0, 1, 2.0),
+    ]
+
+
+def test_tenure_survival(spark):
+    from pyspark.sql import functions as F
+
+    day = lambda n: dt.date(2020, 1, 1) + dt.timedelta(n)
+    people = [(0, 10), (0, 10), (0, 20), (75, None), (0, 200), (50, 40), (101, None), (0, None)]
+    data = [("Ops", day(a), None if b is None else day(b)) for a, b in people]
+    roster = spark.createDataFrame(data, "department string, hire_date date, termination_date date")
+    got = rows(reports.tenure_survival_by_department(roster, F.lit(day(100))))
+    assert [r[:4] for r in sorted(got)] == [("Ops", 10, 2, 6), ("Ops", 20, 1, 4)]
+    assert [r[4] for r in sorted(got)] == pytest.approx([2 / 3, 1 / 2])
+
+
 def test_pay_gap_by_position(emp):
     got = {r[0]: tuple(r[1:]) for r in rows(reports.pay_gap_by_position(emp))}
     female_paid, female_avg, male_paid, male_avg, gap = got["Tech"]

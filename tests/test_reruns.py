@@ -2,8 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pytest
+from pyspark.sql import functions as F
+
 from headcount import jobs
-from headcount.sources import locations
+from headcount.schemas import RAW_EMPLOYEES
+from headcount.sources import locations, snapshots
+from headcount.sources.writers import write_table
+from tests.fixtures import raw_employee_rows
 
 
 def test_report_suite_rerun_replaces_each_report(spark, sf001):
@@ -12,10 +20,45 @@ def test_report_suite_rerun_replaces_each_report(spark, sf001):
     assert first == second and len(first) == 11
     folder = locations.output_dir(spark, sf001, "report_suite", "reports")
     for name, rows in second.items():
-        assert spark.read.parquet(f"{folder}/{name}").count() == rows
+        assert snapshots.read_snapshot(spark, f"{folder}/{name}").count() == rows
 
 
 def test_history_and_quarantine_reruns_replace(spark, sf001):
     for job in (jobs.roster_history, jobs.quarantine_bad_employee_rows):
         first = job(spark, sf001).count()
         assert job(spark, sf001).count() == first
+
+
+def test_a_failed_rerun_leaves_the_last_table_whole(spark, tmp_path):
+    path = str(tmp_path / "table")
+    write_table(spark.range(1000), path)
+    broken = spark.range(0, 1000, 1, 8).select(
+        F.when(F.col("id") < 900, F.col("id")).otherwise(F.raise_error(F.lit("stopped"))).alias("id")
+    )
+    with pytest.raises(Exception, match="stopped"):
+        write_table(broken, path)
+    assert snapshots.read_snapshot(spark, path).count() == 1000
+    write_table(spark.range(7), path)
+    assert snapshots.read_snapshot(spark, path).count() == 7
+
+
+def test_history_merges_exports_of_separate_runs(spark, tmp_path):
+    """A on days 1 and 5 is one period until a late export says B on day 3."""
+    fields = ("employee_number", "exported_at", "position")
+    exports = [[(1, 1, "A"), (1, 5, "A"), (2, 1, "C")], [(1, 3, "B")], [(3, 2, None), (2, 1, "C")]]
+
+    def run(rows, folder):
+        rows = [(n, dt.datetime(2026, 1, day), position) for n, day, position in rows]
+        raw = spark.createDataFrame(raw_employee_rows(rows, fields), RAW_EMPLOYEES)
+        raw.write.mode("overwrite").parquet(f"{folder}/employees.parquet")
+        history = jobs.roster_history(spark, str(folder))
+        found = history.select("employee_number", "position", "valid_from", "valid_to").collect()
+        return sorted((n, a.day, b and b.day, p) for n, p, a, b in found)
+
+    assert run(exports[0], tmp_path / "parts") == [(1, 1, None, "A"), (2, 1, None, "C")]
+    run(exports[1], tmp_path / "parts")
+    merged = run(exports[2], tmp_path / "parts")
+    assert merged == run(sum(exports, []), tmp_path / "whole")
+    assert merged == [
+        (1, 1, 3, "A"), (1, 3, 5, "B"), (1, 5, None, "A"), (2, 1, None, "C"), (3, 2, None, None)
+    ]

@@ -16,6 +16,7 @@ import uuid
 import zipfile
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -117,8 +118,8 @@ def _warc_record(row: dict, date: str) -> tuple[bytes, str]:
     return packer.compress(record) + packer.flush(), target
 
 
-def _write_package(uri: str, rows: Iterator[dict], date: str) -> tuple[int, int]:
-    """Write rows until the package is full; returns records and bytes written."""
+def _write_package(uri: str, rows: Iterator[dict], date: str, full: int) -> tuple[int, int]:
+    """Write rows until the archive has `full` bytes; returns records and bytes written."""
     fs, path = _open_fs(uri)
     at, lines, stamp = 0, [], date.translate({ord(c): None for c in "-:TZ"})
     with fs.open_output_stream(path) as out, zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as package:
@@ -129,20 +130,26 @@ def _write_package(uri: str, rows: Iterator[dict], date: str) -> tuple[int, int]
                 place = {"url": target, "offset": at, "length": len(record), "filename": ARCHIVE}
                 lines.append(f"{target} {stamp} {json.dumps(place)}\n")
                 at += len(record)
-                if at >= PACKAGE_BYTES:
+                if at >= full:
                     break
         with package.open(zipfile.ZipInfo(INDEX), "w", force_zip64=True) as index:
             index.writelines(line.encode() for line in sorted(lines))
     return len(lines), at
 
 
-def write_packages(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
+def write_packages(
+    pages: DataFrame,
+    folder: str,
+    date: str = "1970-01-01T00:00:00Z",
+    package_bytes: int = PACKAGE_BYTES,
+) -> DataFrame:
     """Archive every page (page_id, url, html) into packages under `folder`; list the packages.
 
     The payload is the html in UTF-8, empty for null. Of pages with equal payloads of at least
     100 bytes, the one with the smallest id is written out and the others refer to it. Only
     digests are compared across the table; each page's text moves once. A page without an address
-    gets one made from its id. Other columns are ignored. Returns package, records, bytes.
+    gets one made from its id. Other columns are ignored. A task begins a new package whenever one
+    has `package_bytes` of archive. Returns package, records, bytes.
 
     Each attempt of a task writes to names of its own, and only packages of finished tasks are
     in the returned list, so a repeated task leaves nothing double. `folder` must be reachable
@@ -168,7 +175,8 @@ def write_packages(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
         rows = (row for batch in batches for i in range(batch.num_rows) for row in batch.slice(i, 1).to_pylist())
         for row in rows:
             package = f"{folder}/{uuid.uuid4().hex}.wacz"
-            records, size = _write_package(package, _chain(row, rows), date)
+            # A generator over `rows` would close it when a full package breaks off.
+            records, size = _write_package(package, chain([row], rows), date, package_bytes)
             yield pa.RecordBatch.from_pydict(
                 {"package": [package], "records": [records], "bytes": [size]}
             )
@@ -181,11 +189,6 @@ def write_packages(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     )
 
 
-def _chain(first: dict, rest: Iterator[dict]) -> Iterator[dict]:
-    yield first
-    yield from rest
-
-
 def find_packages(spark: SparkSession, folder: str) -> DataFrame:
     """The packages in a folder and those below it: package. File contents are not read."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True)

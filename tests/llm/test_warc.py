@@ -41,6 +41,15 @@ def test_only_chosen_records_are_fetched(spark, scratch):
     assert [bytes(r.payload) for r in read_records(chosen).collect()] == [b"text 31"]
 
 
+def test_a_task_fills_several_packages(spark, scratch):
+    pages = [(i, f"http://a.example/{i}", f"text {i}", None) for i in range(10)]
+    table = spark.createDataFrame(pages, SCHEMA).coalesce(1)
+    packages = write_packages(table, f"{scratch}/several", package_bytes=1000)
+    assert 1 < packages.count() < len(pages)
+    texts = [bytes(r.payload).decode() for r in read_records(read_index(packages)).collect()]
+    assert sorted(texts) == [html for _, _, html, _ in pages]
+
+
 def test_no_pages_make_no_package(spark, scratch):
     packages = write_packages(spark.createDataFrame([], SCHEMA), f"{scratch}/none")
     assert read_records(read_index(packages)).collect() == []

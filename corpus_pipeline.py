@@ -22,19 +22,35 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return quality.keep_good(docs, quality.fit_quality(docs, labels), jobs.GOOD)
 
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """Of rows that share a doc_id, keep the one with the greatest text.
+
+    Only rows whose id is repeated move; the others stay where they are.
+    """
+    repeated = staged(
+        docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids"
+    )
+    greatest = F.max(F.struct("text", *[c for c in docs.columns if c != "text"])).alias("row")
+    single = staged(
+        docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(greatest).select("row.*"),
+        "single",
+    )
+    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(single)
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates, and one row of each document."""
+    docs = one_row_per_id(docs)
     groups = jaccard_join.similar_groups(docs, width=5, percent=80)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    firsts = groups.where("doc_id = component_id").select("doc_id")
+    return docs.join(firsts, "doc_id", "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove passages that an earlier document has too."""
-    texts = repeats.remove_repeats(docs, PASSAGE_BYTES).select("doc_id", F.col("text").alias("rest"))
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
     return (
-        docs.drop("text")
-        .join(texts, "doc_id")
-        .withColumn("text", F.col("rest"))
+        repeats.remove_repeats(docs, PASSAGE_BYTES, carried=others)
         .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
         .select(docs.columns)
     )

@@ -11,12 +11,13 @@ increasing length, and the search stops at `length`. What still shares an interv
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from headcount.llm.shingles import mixed
 from headcount.llm.tables import drop_staged, free_shuffles, staged
@@ -257,41 +258,51 @@ def _without(text: bytes, starts: list[int], counts: list[int], length: int) ->
     return runs, b"".join(kept), b"".join(parts).decode("utf-8", "replace")
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, with_text: bool = True) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 50, with_text: bool = True, carried: Sequence[str] = ()
+) -> DataFrame:
     """Remove every byte that a `length`-byte string covers which an earlier document has too.
 
     Earlier means a smaller doc_id (a whole number). All strings are judged on the input; matches
     within one document do not count, nor do rows that repeat an id, which should repeat its text.
-    Returns per row of `docs` (doc_id, text; other columns are ignored): doc_id, n_bytes,
-    n_removed, n_spans (maximal removed runs), kept_sha256 of the remaining bytes, and with
-    `with_text` the remaining text, in which characters that a run cuts in two stay whole. A null
-    text counts as empty and gives an empty one.
+    Returns per row of `docs` (doc_id, text): doc_id, n_bytes, n_removed, n_spans (maximal removed
+    runs), kept_sha256 of the remaining bytes, and with `with_text` the remaining text, in which
+    characters that a run cuts in two stay whole. A null text counts as empty and gives an empty
+    one. The columns named in `carried` follow unchanged; others are ignored.
     """
     plain = docs.select(
         F.col("doc_id").cast("long").alias("id"),
         F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"),
+        *carried,
     )
-    spans = repeated_spans(plain, length).groupBy("id").agg(
+    spans = repeated_spans(plain.select("id", "text"), length).groupBy("id").agg(
         F.collect_list("start").alias("starts"), F.collect_list("count").alias("counts")
     )
-    columns = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
-    names = [c.split()[0] for c in columns.split(", ")] + ["text"] * with_text
+    layout = StructType()
+    for name in ("doc_id", "n_bytes", "n_removed", "n_spans"):
+        layout.add(name, "long")
+    for name in ["kept_sha256"] + ["text"] * with_text:
+        layout.add(name, "string")
+    names = list(layout.names)
+    for name in carried:
+        layout.add(docs.schema[name])
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for number, text, starts, counts in zip(*(c.to_pylist() for c in batch.columns)):
+            for number, text, starts, counts in zip(*(c.to_pylist() for c in batch.columns[:4])):
                 runs, kept, rest = _without(text, starts or [], counts or [], length)
                 digest = hashlib.sha256(kept).hexdigest()
                 rows.append((number, len(text), len(text) - len(kept), len(runs), digest, rest))
             kinds = [pa.int64()] * 4 + [pa.string()] * 2
             values = list(zip(*rows)) or [[]] * 6
             yield pa.RecordBatch.from_arrays(
-                [pa.array(v, k) for _, v, k in zip(names, values, kinds)], names=names
+                [pa.array(v, k) for _, v, k in zip(names, values, kinds)] + batch.columns[4:],
+                names=names + list(carried),
             )
 
     return (
         plain.join(spans, "id", "left")
-        .select("id", "text", "starts", "counts")
-        .mapInArrow(remove, columns + ", text string" * with_text)
+        .select("id", "text", "starts", "counts", *carried)
+        .mapInArrow(remove, layout)
     )

@@ -14,3 +14,21 @@ def test_stages_in_turn(spark, sf001):
     assert raw > good > single == cut
     assert docs.select("doc_id").distinct().count() < mixed
     assert corpus_pipeline.STAGES[-1][1](spark, docs, sf001).count() == mixed
+
+
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+def made_rows(ids):
+    texts = [" ".join(f"w{i}x{j}" for j in range(40)) for i in range(len(ids))]
+    return [(i, text, "en", "web", len(text)) for i, text in zip(ids, texts)]
+
+
+def test_rows_that_repeat_an_id_count_once(spark):
+    rows = made_rows(range(8))
+    smaller = (3, "a", "en", "web", 1)  # another text under an id
+    docs = spark.createDataFrame(rows * 3 + [smaller], SCHEMA).repartition(4)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert sorted(map(tuple, kept.collect())) == rows
+    cut = corpus_pipeline.cut_repeated_passages(spark, spark.createDataFrame(rows * 2, SCHEMA), "")
+    assert sorted(map(tuple, cut.collect())) == sorted(rows * 2)

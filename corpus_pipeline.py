@@ -1,7 +1,8 @@
 """From raw documents to a mixed and tokenized training set, in five stages.
 
 Each stage takes what the one before kept. In between, the documents are written as a table, so
-a stage can be repeated without those before it.
+a stage can be repeated without those before it. Documents without a doc_id are kept like any
+other and get an id in the second stage, which later stages tell them apart by.
 """
 
 from __future__ import annotations
@@ -22,6 +23,17 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return quality.keep_good(docs, quality.fit_quality(docs, labels), jobs.GOOD)
 
 
+def with_ids(docs: DataFrame) -> DataFrame:
+    """Give rows without a doc_id one made from their content.
+
+    Made ids are above 2 ** 62, so that documents with an id of their own come first. Rows that are
+    equal in every column get the same one.
+    """
+    made = F.xxhash64(F.to_json(F.struct(*docs.columns)))
+    made = made.bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
+    return docs.withColumn("doc_id", F.coalesce("doc_id", made))
+
+
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """Of rows that share a doc_id, keep the one with the greatest text.
 
@@ -39,8 +51,11 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates, and one row of each document."""
-    docs = one_row_per_id(docs)
+    """Keep the first document of each group of near duplicates, and one row of each document.
+
+    Documents without a doc_id take part; those that stay have one from here on.
+    """
+    docs = one_row_per_id(with_ids(docs))
     groups = jaccard_join.similar_groups(docs, width=5, percent=80)
     firsts = groups.where("doc_id = component_id").select("doc_id")
     return docs.join(firsts, "doc_id", "left_semi").select(docs.columns)

@@ -32,3 +32,17 @@ def test_rows_that_repeat_an_id_count_once(spark):
     assert sorted(map(tuple, kept.collect())) == rows
     cut = corpus_pipeline.cut_repeated_passages(spark, spark.createDataFrame(rows * 2, SCHEMA), "")
     assert sorted(map(tuple, cut.collect())) == sorted(rows * 2)
+
+
+def test_documents_without_an_id_are_kept(spark):
+    rows = made_rows([1, 2, 3, None, None, None])
+    copies = [(None, *row[1:]) for row in rows[:2]]
+    docs = spark.createDataFrame(rows + copies + rows[-1:], SCHEMA)
+    for stage in (corpus_pipeline.keep_one_of_each_group, corpus_pipeline.cut_repeated_passages):
+        docs = corpus_pipeline.staged(stage(spark, docs, ""), "test")
+        assert sorted(row.text for row in docs.collect()) == sorted(row[1] for row in rows)
+    ids = [row.doc_id for row in docs.orderBy("doc_id").collect()]
+    assert ids[:3] == [1, 2, 3] and len(set(ids)) == 6 and None not in ids
+    # One source makes up one and a half times its size: every document comes at least once.
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert {row.doc_id for row in mixed.collect()} == set(ids)

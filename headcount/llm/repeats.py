@@ -6,6 +6,9 @@ anchor occurs in several documents are compared. Segments with the same anchor a
 one text. Its Burrows-Wheeler transform is searched breadth first: intervals of suffixes that
 share a prefix are extended backwards by one byte at a time, which finds common prefixes by
 increasing length, and the search stops at `length`. What still shares an interval then is equal.
+
+An anchor from a line that very many documents have, each between other words, has too many
+segments for one text. Their strings are compared by 128-bit hashes instead, spread over all tasks.
 """
 
 from __future__ import annotations
@@ -22,21 +25,28 @@ from pyspark.sql.types import StructType
 from headcount.llm.shingles import mixed
 from headcount.llm.tables import drop_staged, free_shuffles, staged
 
-#: Segments are joined until the text to be searched has this many bytes.
+#: Segments are joined until the text to be searched has this many bytes. Anchors whose segments
+#: have more are not searched as a text.
 _SEARCH_BYTES = 1 << 20
 
 
+def _hashes(text: np.ndarray, length: int, salt: int = 1) -> np.ndarray:
+    """Hash of each string of `length` bytes; those of 1, 2, 4, ... bytes give any length."""
+    hashes, width = mixed(text.astype(np.uint64) + np.uint64(salt)), 1
+    while width < length:
+        step = min(width, length - width)
+        hashes = mixed(hashes[:-step] * np.uint64(3) + hashes[step:])
+        width += step
+    return hashes
+
+
 def _anchors(text: np.ndarray, length: int) -> np.ndarray:
     """Hash of the anchor of each string of `length` bytes."""
     if len(text) < length:
         return np.empty(0, np.uint64)
     gram = max(1, length // 3)
-    # Hashes of 1, 2, 4, ... bytes give those of any width; minima over windows likewise.
-    hashes, width = mixed(text.astype(np.uint64) + np.uint64(1)), 1
-    while width < gram:
-        step = min(width, gram - width)
-        hashes = mixed(hashes[:-step] * np.uint64(3) + hashes[step:])
-        width += step
+    hashes = _hashes(text, gram)
+    # Minima over 1, 2, 4, ... hashes give those over any window.
     window, width = length - gram + 1, 1
     while width < window:
         step = min(width, window - width)
@@ -177,6 +187,20 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
                 size += len(row[1])
         yield flush()
 
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1000):
+                rows = batch.slice(start, 1000)
+                texts = [np.frombuffer(s.as_py(), np.uint8) for s in rows.column("segment")]
+                counts = [len(t) - length + 1 for t in texts]
+                own = pa.array(np.repeat(np.arange(len(texts)), counts))
+                hashes = [np.concatenate([_hashes(t, length, salt) for t in texts]) for salt in (1, 1000)]
+                yield pa.RecordBatch.from_pydict(
+                    {name: rows.column(name).take(own) for name in ("digest", "check", "id", "last")}
+                    | {"offset": pa.array(np.concatenate([np.arange(c) for c in counts]))}
+                    | {name: pa.array(h.astype(np.int64)) for name, h in zip(("one", "two"), hashes)}
+                )
+
     found = (
         docs.mapInArrow(anchors, "id long, anchors array<long>")
         .select("id", F.explode("anchors").alias("anchor"))
@@ -197,12 +221,25 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     )
     del found, shared
     free_shuffles(docs.sparkSession)
+    large = staged(
+        segments.groupBy("anchor")
+        .agg(F.sum(F.length("segment")).alias("size"))
+        .where(F.col("size") > _SEARCH_BYTES)
+        .select("anchor", F.lit(True).alias("large")),
+        "large",
+    )
     # Copies of a segment count once, before anything moves.
-    distinct = segments.groupBy("anchor", "segment").agg(F.min("id").alias("id"), F.max("id").alias("last"))
-    alone = F.count("*").over(Window.partitionBy("anchor")) == 1
+    distinct = (
+        segments.groupBy("anchor", "segment")
+        .agg(F.min("id").alias("id"), F.max("id").alias("last"))
+        .join(F.broadcast(large), "anchor", "left")
+        .withColumn("large", F.coalesce("large", F.lit(False)))
+    )
+    beside = Window.partitionBy("anchor", F.when(F.col("large"), F.xxhash64("segment")))
+    alone = ~F.col("large") & (F.count("*").over(beside) == 1)
     distinct = staged(distinct.withColumn("alone", alone), "distinct")
     searched = (
-        distinct.where("not alone")
+        distinct.where("not alone and not large")
         .select("anchor", "segment", "id")
         .repartition("anchor")
         .sortWithinPartitions("anchor")
@@ -216,7 +253,20 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         F.col("id").alias("first"),
     )
     digest = F.xxhash64("segment").alias("digest"), F.xxhash64(F.lit(1), "segment").alias("check")
-    firsts = searched.unionAll(whole).select(*digest, "offset", "count", "first")
+    spread = distinct.where("large").select(*digest, "segment", "id", "last").mapInArrow(
+        strings, "digest long, check long, id long, last long, offset long, one long, two long"
+    )
+    common = staged(
+        spread.groupBy("one", "two")
+        .agg(F.min("id").alias("first"), F.max("last").alias("last"))
+        .where("first != last")
+        .drop("last"),
+        "strings",
+    )
+    single = spread.join(common, ["one", "two"]).select(
+        "digest", "check", "offset", F.lit(1).cast("long").alias("count"), "first"
+    )
+    firsts = searched.unionAll(whole).select(*digest, "offset", "count", "first").unionAll(single)
     spans = staged(
         segments.select(*digest, "id", "start")
         .join(firsts, ["digest", "check"])
@@ -224,8 +274,8 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         .select("id", (F.col("start") + F.col("offset")).alias("start"), "count"),
         "spans",
     )
-    drop_staged(segments, distinct)
-    del segments, distinct, searched, whole, firsts, alone
+    drop_staged(segments, distinct, large, common)
+    del segments, distinct, large, common, searched, whole, spread, single, firsts, alone, beside
     free_shuffles(docs.sparkSession)
     return spans
 

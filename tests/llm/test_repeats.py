@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from headcount.llm import jobs
+from headcount.llm import jobs, repeats
 from headcount.llm.repeats import equal_strings, remove_repeats
 
 SCHEMA = "doc_id long, text string, start long, id string"
@@ -52,6 +52,24 @@ def test_repeats_equal_those_found_by_hand(spark, length):
     assert remove_repeats(docs.limit(0), length).collect() == []
 
 
+def test_a_common_line_is_not_searched_in_one_piece(spark, monkeypatch):
+    rng, limit, search = random.Random(3), 3000, repeats._first_documents
+    line, passage = "all rights reserved by the owner", "".join(rng.choices("abcdefgh", k=40))
+
+    def bounded(segments, owners, length):
+        assert sum(map(len, segments)) <= 2 * limit
+        return search(segments, owners, length)
+
+    monkeypatch.setattr(repeats, "_SEARCH_BYTES", limit)
+    monkeypatch.setattr(repeats, "_first_documents", bounded)
+    words = lambda: "".join(rng.choices("abcdefgh ", k=80))
+    texts = {i: words() + line + (passage if i % 9 == 0 else "") + words() for i in range(200)}
+    got = remove_repeats(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 50)
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got.collect()} == by_hand(
+        texts, 50
+    )
+
+
 def test_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256)

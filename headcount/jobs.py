@@ -341,12 +341,14 @@ def turnover_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     # Only the columns turnover needs ride through the latest-row aggregate (and the scan).
     needed = ["employee_number", "exported_at", "department", "hire_date", "termination_date"]
     current = latest_per_key(raw_employees(spark, data_dir).select(*needed))
+    latest_export = current.select(F.to_date(F.max("exported_at"))).scalar()
     return reports.turnover_by_year(
         current.select(
             "department",
             parse_us_date("hire_date").alias("hire_date"),
             parse_us_date("termination_date").alias("termination_date"),
-        )
+        ),
+        latest_export,
     )
 
 

@@ -315,15 +315,16 @@ def pay_within_band(employees: DataFrame, grid: DataFrame) -> DataFrame:
     )
 
 
-def turnover_by_year(roster: DataFrame) -> DataFrame:
+def turnover_by_year(roster: DataFrame, as_of: Column | None = None) -> DataFrame:
     """Per department and calendar year: headcount at the start and end of the year, leavers
     in the year, and turnover = leavers / mean of the two headcounts.
 
     Takes one typed row per employee (the current roster). An employee counts at a year's
     start when hired before January 1 and not terminated before it, at its end when hired by
     December 31 and not terminated by then. A department has a row for each year in which it had
-    staff or hired, among the years in which anyone at all was hired or left. Hires and exits are
-    counted per department and year, and headcounts are running sums over those few counts.
+    staff or hired, up to the year of `as_of` (by default the latest hire); of later years, only
+    those in which anyone at all was hired or left. Hires and exits are counted per department and
+    year, and headcounts are running sums over those few counts.
     """
     hire, term = F.col("hire_date"), F.col("termination_date")
     # A termination before the hire date is an exit in that year but never was headcount.
@@ -344,7 +345,10 @@ def turnover_by_year(roster: DataFrame) -> DataFrame:
         .groupBy("department", "e.year")
         .agg(*[F.sum(f"e.{c}").alias(c) for c in ("hired", "change", "left")])
     )
-    years = counts.select(F.collect_set("year")).scalar()
+    first = F.min("year")
+    last = F.max(F.when(F.col("hired") > 0, F.col("year"))) if as_of is None else F.year(as_of)
+    every = F.sequence(first, F.greatest(first, last))
+    years = counts.select(F.array_union(F.collect_set("year"), every)).scalar()
     quiet = counts.select("department").distinct().select(
         "department", F.explode(years).alias("year"), *[F.lit(0).alias(c) for c in ("hired", "change", "left")]
     )

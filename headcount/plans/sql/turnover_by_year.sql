@@ -26,7 +26,8 @@ WITH typed AS (
   FROM (SELECT * FROM employees QUALIFY row_number() OVER (PARTITION BY employee_number ORDER BY exported_at DESC) = 1)
 ),
 d AS (SELECT department, hire_date, termination_date FROM typed WHERE hire_date IS NOT NULL),
-ly AS (SELECT greatest(max(year(hire_date)), max(year(termination_date))) AS y FROM d),
+le AS (SELECT max(year(exported_at)) AS y FROM employees),
+ly AS (SELECT greatest(max(year(hire_date)), max(year(termination_date)), (SELECT y FROM le)) AS y FROM d),
 s AS (
   SELECT department, hire_date, termination_date,
     unnest(range(year(hire_date), greatest(year(hire_date), coalesce(year(termination_date), (SELECT y FROM ly))) + 1)) AS year
@@ -38,7 +39,7 @@ c AS (
     count(*) FILTER (WHERE hire_date <= make_date(year, 12, 31) AND (termination_date IS NULL OR termination_date > make_date(year, 12, 31))) AS headcount_end,
     count(*) FILTER (WHERE year(termination_date) = year) AS leavers
   FROM s
-  WHERE year IN (SELECT year(hire_date) FROM d UNION SELECT year(termination_date) FROM d WHERE year(termination_date) >= year(hire_date))
+  WHERE year <= (SELECT y FROM le) OR year IN (SELECT year(hire_date) FROM d UNION SELECT year(termination_date) FROM d WHERE year(termination_date) >= year(hire_date))
   GROUP BY department, year
 )
 SELECT department, CAST(year AS INTEGER) AS calendar_year, headcount_start, headcount_end, leavers,

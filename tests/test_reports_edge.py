@@ -158,6 +158,17 @@ def test_turnover_adds_one_year_for_a_far_date(spark):
     ]
 
 
+def test_turnover_has_rows_for_quiet_years(spark):
+    from pyspark.sql import functions as F
+
+    data = [("Ops", dt.date(2010, 1, 1), None), ("Ops", dt.date(2012, 1, 1), dt.date(2030, 1, 1))]
+    roster = spark.createDataFrame(data, "department string, hire_date date, termination_date date")
+    got = sorted(rows(reports.turnover_by_year(roster, F.lit(dt.date(2014, 5, 1)))))
+    assert [r[1:4] for r in got] == [
+        (2010, 0, 1), (2011, 1, 1), (2012, 1, 2), (2013, 2, 2), (2014, 2, 2), (2030, 2, 1),
+    ]
+
+
 def test_tenure_survival(spark):
     from pyspark.sql import functions as F
 

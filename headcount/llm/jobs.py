@@ -7,8 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headcount.llm import backoff, bpe, jaccard_join, language, mixing, quality, repeats, vectors, warc
-from headcount.llm.tables import word_count
+from headcount.llm import (
+    backoff,
+    bpe,
+    byte_bpe,
+    codebooks,
+    jaccard_join,
+    language,
+    mixing,
+    quality,
+    repeats,
+    vectors,
+    warc,
+)
+from headcount.llm.tables import staged, word_count
 
 #: Sources of a corpus weigh these in turn, in code-point order.
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -26,6 +38,12 @@ def tokenizer_file() -> str:
         return f.read()
 
 
+def byte_ranks() -> bytes:
+    """Content of the vocabulary file byte_bpe_multi_50k.tiktoken in the folder $TOKENIZER_DIR."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as f:
+        return f.read()
+
+
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a weighted mix of all sources takes from each document.
 
@@ -108,3 +126,25 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean log score per word of every document under a model of all documents."""
     return backoff.score_documents(_table(spark, data_dir, "documents"))
+
+
+def tokenize_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document at byte level and decode it again; counts and digests of both."""
+    ranks = byte_ranks()
+    return byte_bpe.digests(byte_bpe.encode(_table(spark, data_dir, "documents"), ranks), ranks)
+
+
+def compress_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes of 16 bytes for all embeddings, and the error of each embedding and of each label."""
+    table = _table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding")
+    books = codebooks.fit_codebooks(table, parts=16, entries=64, rounds=2)
+    coded = staged(codebooks.encode(table, books), "codes")
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    by_label = by_label.withColumnRenamed("label", "of")
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.digest(books)).alias("codebooks_sha256"),
+    )

@@ -20,7 +20,7 @@ from headcount.plans import reconcile, reports, roster
 from headcount.plans.suite import run_concurrently, run_report_suite
 from headcount.schemas import RAW_EMPLOYEES
 from headcount.sources import locations, readers, snapshots, typed
-from headcount.sources.writers import write_scratch, write_table
+from headcount.sources.writers import read_table, write_scratch, write_table
 from headcount.streaming import aggregates, ingest, roster_merge
 from headcount.streaming.sources import employee_stream
 
@@ -161,12 +161,10 @@ def grid_positions_unfilled(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert all exports into the roster table (newest stamp wins) and return the roster."""
     table = locations.output_dir(spark, data_dir, "roster", "current")
-    rows = raw_employees(spark, data_dir)
-    previous = snapshots.latest_version(spark, table)
+    rows, previous = raw_employees(spark, data_dir), read_table(spark, table)
     if previous is not None:
-        rows = rows.unionByName(spark.read.parquet(snapshots.version_path(table, previous)))
-    version = (previous or 0) + 1
-    return spark.read.parquet(snapshots.write_snapshot(roster.current_roster(rows), table, version))
+        rows = rows.unionByName(previous)
+    return write_table(roster.current_roster(rows), table)
 
 
 def roster_as_of(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,26 +21,75 @@ def test_report_suite_rerun_replaces_each_report(spark, sf001):
     assert first == second and len(first) == 11
     folder = locations.output_dir(spark, sf001, "report_suite", "reports")
     for name, rows in second.items():
-        assert snapshots.read_snapshot(spark, f"{folder}/{name}").count() == rows
+        assert spark.read.parquet(f"{folder}/{name}").count() == rows
 
 
-def test_history_and_quarantine_reruns_replace(spark, sf001):
-    for job in (jobs.roster_history, jobs.quarantine_bad_employee_rows):
-        first = job(spark, sf001).count()
-        assert job(spark, sf001).count() == first
+def test_reruns_replace_the_table_in_its_folder(spark, sf001):
+    """The folder itself is read, as another program would."""
+    raw = spark.read.parquet(f"{sf001}/employees.parquet")
+    for job, parts in (
+        (jobs.load_employees, ("typed", "employees")),
+        (jobs.load_recruiting_costs, ("typed", "recruiting_costs")),
+        (jobs.load_salary_grid, ("typed", "salary_grid")),
+        (jobs.current_roster, ("roster", "current")),
+        (jobs.quarantine_bad_employee_rows, ("quarantine", "employees")),
+    ):
+        first = sorted(job(spark, sf001).collect(), key=str)
+        job(spark, sf001)
+        table = spark.read.parquet(locations.output_dir(spark, sf001, *parts))
+        assert sorted(table.collect(), key=str) == first
+    clean = spark.read.parquet(locations.output_dir(spark, sf001, "typed", "employees_clean"))
+    assert clean.count() + table.count() == raw.count()
+    assert jobs.roster_history(spark, sf001).count() == jobs.roster_history(spark, sf001).count()
+
+
+def test_withheld_employees_leave_the_disk(spark, tmp_path):
+    """Five share their traits and are published; after one has left the state, none is."""
+    fields = ("employee_number", "exported_at", "state", "performance")
+
+    def publish(states):
+        rows = [(i, dt.datetime(2026, 1, 1), state, f"mark{i}") for i, state in enumerate(states)]
+        raw = spark.createDataFrame(raw_employee_rows(rows, fields), RAW_EMPLOYEES)
+        raw.write.mode("overwrite").parquet(f"{tmp_path}/employees.parquet")
+        return jobs.shareable_roster(spark, str(tmp_path)).count()
+
+    assert publish(["MA"] * 5) == 5
+    assert publish(["MA"] * 4 + ["CT"]) == 0
+    folder = pathlib.Path(locations.output_dir(spark, str(tmp_path), "published"))
+    files = [path for path in folder.rglob("*.parquet") if path.is_file()]
+    assert files and all(b"mark" not in path.read_bytes() for path in files)
+
+
+def broken(spark):
+    return spark.range(0, 1000, 1, 8).select(
+        F.when(F.col("id") < 900, F.col("id")).otherwise(F.raise_error(F.lit("stopped"))).alias("id")
+    )
 
 
 def test_a_failed_rerun_leaves_the_last_table_whole(spark, tmp_path):
     path = str(tmp_path / "table")
     write_table(spark.range(1000), path)
-    broken = spark.range(0, 1000, 1, 8).select(
-        F.when(F.col("id") < 900, F.col("id")).otherwise(F.raise_error(F.lit("stopped"))).alias("id")
-    )
     with pytest.raises(Exception, match="stopped"):
-        write_table(broken, path)
-    assert snapshots.read_snapshot(spark, path).count() == 1000
+        write_table(broken(spark), path)
+    assert spark.read.parquet(path).count() == 1000
     write_table(spark.range(7), path)
-    assert snapshots.read_snapshot(spark, path).count() == 7
+    assert spark.read.parquet(path).count() == 7
+
+
+@pytest.mark.parametrize("moved", [0, 2])
+def test_the_next_run_finishes_a_replacement(spark, tmp_path, moved):
+    """A run was stopped when its rows were complete, before or while they were moved in."""
+    path, new = tmp_path / "table", tmp_path / "table.new"
+    write_table(spark.range(1000), str(path))
+    snapshots.write_committed(spark.range(0, 40, 1, 4), str(new))
+    if moved:
+        spark.range(0).write.mode("overwrite").parquet(str(path))
+        (new / "_MOVING").touch()
+        for file in sorted(new.glob("part-*"))[:moved]:
+            file.rename(path / file.name)
+    with pytest.raises(Exception, match="stopped"):
+        write_table(broken(spark), str(path))
+    assert sorted(row.id for row in spark.read.parquet(str(path)).collect()) == list(range(40))
 
 
 def test_history_merges_exports_of_separate_runs(spark, tmp_path):

@@ -13,15 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headcount.functions.parsing import parse_us_date
+from headcount.functions.parsing import parse_decimal, parse_us_date
 from headcount.operators import duplicates, quality
 from headcount.operators.latest import latest_per_key
-from headcount.plans import reconcile, reports, roster
+from headcount.plans import people, reconcile, reports, roster
 from headcount.plans.suite import run_concurrently, run_report_suite
 from headcount.schemas import RAW_EMPLOYEES
 from headcount.sources import locations, readers, snapshots, typed
 from headcount.sources.writers import read_table, write_scratch, write_table
-from headcount.streaming import aggregates, ingest, roster_merge
+from headcount.streaming import absences, aggregates, ingest, roster_merge
 from headcount.streaming.sources import employee_stream
 
 DEFAULT_AS_OF = "2026-01-01 00:00:00"
@@ -387,8 +387,9 @@ def _typed_roster(spark: SparkSession, data_dir: str, *columns: str) -> tuple[Da
     """Some typed columns of the current roster, and the date of the latest export."""
     needed = ["employee_number", "exported_at", *columns]
     current = latest_per_key(raw_employees(spark, data_dir).select(*needed))
-    dates = {c: parse_us_date(c) for c in columns if c.endswith("_date")}
-    return current.withColumns(dates), current.select(F.to_date(F.max("exported_at"))).scalar()
+    parsed = {c: parse_us_date(c) for c in columns if c.endswith("_date")}
+    parsed |= {c: parse_decimal(c) for c in columns if c == "pay_rate"}
+    return current.withColumns(parsed), current.select(F.to_date(F.max("exported_at"))).scalar()
 
 
 def tenure_survival_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -398,6 +399,52 @@ def tenure_survival_by_department(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def org_chart_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everyone below each manager, direct and indirect, from the current roster."""
+    needed = ["employee_number", "exported_at", "employee_name", "manager_name", "status"]
+    return people.org_chart_reach(latest_per_key(raw_employees(spark, data_dir).select(*needed)))
+
+
+def attrition_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that each active employee leaves within a year, learned from the last year."""
+    columns = ["status", "department", "source", "hire_date", "termination_date"]
+    return people.attrition_risk(*_typed_roster(spark, data_dir, *columns))
+
+
+def manager_at_hire(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each employee's manager as recorded on the day of hire."""
+    exports = raw_employees(spark, data_dir).select(
+        "employee_number", "employee_name", "position", "department", "status", "exported_at"
+    )
+    hires, _ = _typed_roster(spark, data_dir, "hire_date", "manager_name")
+    return people.manager_at_hire(exports, hires)
+
+
+def adjusted_pay_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pay gap between men and women before and after allowing for position and tenure."""
+    columns = ["status", "sex", "position", "department", "hire_date", "pay_rate"]
+    return people.adjusted_pay_gap(*_typed_roster(spark, data_dir, *columns))
+
+
+def same_person_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of employee numbers that are likely to belong to one person."""
+    columns = ["employee_name", "birth_date", "zip", "sex", "race"]
+    current, _ = _typed_roster(spark, data_dir, *columns)
+    return people.same_person_records(current)
+
+
+def pay_summary_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pay by state, department and position and all their totals, without small groups."""
+    columns = ["status", "state", "department", "position", "pay_rate"]
+    current, _ = _typed_roster(spark, data_dir, *columns)
+    return people.pay_summary_cube(current)
+
+
+def hiring_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which the hires from a recruiting source went up or down for good."""
+    return people.hiring_shifts(*_typed_roster(spark, data_dir, "source", "hire_date"))
+
+
 def shareable_roster(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Publish pay and performance by traits that at least k employees share."""
     current = typed.type_employees(roster.current_roster(raw_employees(spark, data_dir)))
@@ -501,6 +548,14 @@ def compact_streamed_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     return compacted if compacted is not None else spark.createDataFrame([], RAW_EMPLOYEES)
 
 
+def missing_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch streamed exports for active employees whom they no longer hold; return those found."""
+    table, checkpoint = _stream_folders(spark, data_dir, "absences")
+    absences.start_absence_reports(_stream(spark, data_dir), table, checkpoint).awaitTermination()
+    columns = "employee_number long, last_exported timestamp_ntz, missing_since timestamp_ntz"
+    return spark.read.schema(columns).parquet(table)
+
+
 def _stream_result(spark, data_dir, name, aggregate, finish=None) -> DataFrame:
     table, checkpoint = _stream_folders(spark, data_dir, name)
     aggregates.start_result_table(aggregate, table, checkpoint, finish).awaitTermination()

@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-#: Words whose encoding a worker remembers, about 250 MB. The store is emptied when it is full.
-REMEMBERED_WORDS = 1_000_000
+#: A worker remembers the encoding of so many words, up to so many characters each: about 60 MB. The
+#: store is emptied when it is full. It stays small since workers go on to other steps.
+REMEMBERED_WORDS, SHORT_WORD = 200_000, 24
 #: Moves the last character of a word, which carries the end mark, out of the plain alphabet.
 _LAST = 0x10000
 
@@ -163,7 +164,9 @@ class Codec:
                 if found is None:
                     if len(known) >= REMEMBERED_WORDS:
                         known.clear()
-                    found = known[piece] = tuple(self._piece(piece))
+                    found = self._piece(piece)
+                    if len(piece) <= SHORT_WORD:
+                        known[piece] = tuple(found)
                 ids += found
         return ids
 

@@ -19,7 +19,7 @@ inside a task, and only links leave the task.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import combinations
 
 import numpy as np
@@ -34,8 +34,10 @@ from headcount.llm.tables import drop_staged, free_shuffles, staged
 
 #: Up to this many differing elements, signatures combine two parts each.
 _FEW = 3
-#: Documents in a block.
-_BLOCK = 256
+#: Documents in a block, and characters if their texts are long.
+_BLOCK, _BLOCK_CHARS = 256, 1 << 22
+#: Signatures are sorted in so many slices, one after another. Each leaves the disk before the next.
+_SLICES = 4
 
 
 class PartSignatures:
@@ -83,31 +85,34 @@ class PartSignatures:
             signs, full = mixed(signs[left] * np.uint64(3) + signs[right]), full[left] | full[right]
             equal = equal * (equal - 1) // 2
         signs = signs & ~np.uint64(1) | np.uint64(band % 2)
-        # Signatures without elements are the first to be ignored.
-        empty = len(full) - int(full.sum())
-        return (signs[full], equal - 1 - empty) if empty < equal else (signs, equal - 1)
+        # All sets ignore signatures without elements first, in order of their parts. Only what may be
+        # ignored beyond them is chosen by how common it is.
+        empty = np.flatnonzero(~full)[: equal - 1]
+        return np.delete(signs, empty), equal - 1 - len(empty)
 
 
 def _describe(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Per document: id, size and hash of its set, signatures, and how many it may ignore.
 
-    Equal sets share everything, so a task signs only the first of them that it meets.
+    Equal sets share everything, so a task signs only the first of them that it meets. Documents without
+    an id are not signed.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, signatures, met = Shingler(width), PartSignatures(percent), set()
         for batch in batches:
             sizes, hashes, signs, spare = [], [], [], []
-            for text in batch.column("text"):
+            for id_, text in zip(batch.column("id"), batch.column("text")):
                 shingles = shingler(text.as_py())
                 sizes.append(len(shingles))
                 whole = mixed(shingles + np.uint64(len(shingles))).sum(dtype=np.uint64)
                 hashes.append(int(whole.astype(np.int64)) if len(shingles) else None)
-                new = len(shingles) and hashes[-1] not in met
+                new = len(shingles) and id_.is_valid and hashes[-1] not in met
                 own, ignored = signatures(shingles)
                 signs.append(own.astype(np.int64) if new else np.empty(0, np.int64))
                 spare.append(ignored)
-                met.add(hashes[-1])
+                if new:
+                    met.add(hashes[-1])
             ends = np.cumsum([0] + [len(s) for s in signs])
             yield pa.RecordBatch.from_pydict(
                 {
@@ -162,10 +167,12 @@ def _compare_blocks(members: DataFrame, texts: DataFrame, width: int, percent: i
         .join(clusters.withColumnRenamed("component", "cluster"), "id", "left")
         .withColumn("cluster", F.coalesce("cluster", "id"))
     )
-    sizes = nodes.groupBy("cluster", "component").agg(F.count("*").alias("n"))
+    nodes = nodes.join(texts.select("id", F.length("text").alias("chars")), "id")
+    room = F.greatest(F.count("*") / _BLOCK, F.sum("chars") / _BLOCK_CHARS)
+    sizes = nodes.groupBy("cluster", "component").agg(F.count("*").alias("n"), room.alias("room"))
     own = F.when(F.col("n") >= _BLOCK // 2, F.col("component"))
     sizes = sizes.withColumn("own", own)
-    shares = sizes.groupBy("cluster", "own").agg(F.ceil(F.sum("n") / _BLOCK).alias("shares"))
+    shares = sizes.groupBy("cluster", "own").agg(F.ceil(F.sum("room")).alias("shares"))
     shares = shares.withColumnRenamed("cluster", "c").withColumnRenamed("own", "o")
     blocks = staged(
         nodes.join(sizes.select("cluster", "component", "own"), ["cluster", "component"])
@@ -233,23 +240,34 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     )
     equal = owners.where("first != id").select(F.col("id").alias("a"), F.col("first").alias("b"))
 
-    # Both uses of the signatures below read the same shuffle.
-    signed = (
-        described.select("id", F.explode("signs").alias("sign"))
-        .where("id is not null and sign is not null")
-        .repartition("sign")
-    )
-    shared = signed.groupBy("sign").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-    members = staged(
-        signed.join(shared.where("low != high").select("sign"), "sign")
-        .join(owners.where("first is not null").select("id", "first", "spare").distinct(), "id")
-        .select("sign", F.col("first").alias("id"), F.get("spare", F.pmod("sign", F.lit(2))).alias("spare"))
-        .distinct(),
-        "shared",
-    )
+    named = owners.where("first is not null").select("id", "first", "spare").distinct()
+    slices = []
+    for i in range(_SLICES):
+        # Both uses of the signatures below read the same shuffle.
+        signed = (
+            described.select("id", F.explode("signs").alias("sign"))
+            .where(F.pmod(F.shiftright("sign", 1), F.lit(_SLICES)) == i)
+            .repartition("sign")
+        )
+        shared = signed.groupBy("sign").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+        slices.append(
+            staged(
+                signed.join(shared.where("low != high").select("sign"), "sign")
+                .join(named, "id")
+                .select(
+                    "sign",
+                    F.col("first").alias("id"),
+                    F.get("spare", F.pmod("sign", F.lit(2))).alias("spare"),
+                )
+                .distinct(),
+                "shared",
+            )
+        )
+        del signed, shared
+        free_shuffles(docs.sparkSession)
+    members = reduce(DataFrame.unionAll, slices)
     drop_staged(described)
-    del signed, shared, described
-    free_shuffles(docs.sparkSession)
+    del described
     commonest = Window.partitionBy("id", F.pmod("sign", F.lit(2))).orderBy(F.desc("n"), "sign")
     members = (
         members.join(members.groupBy("sign").agg(F.count("*").alias("n")), "sign")

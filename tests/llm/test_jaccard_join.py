@@ -66,18 +66,37 @@ def test_documents(spark, sf001):
     assert got == by_hand(dict(map(tuple, docs)), 4, 85)
 
 
-def test_similar_sets_share_a_signature():
-    rng, sign = np.random.default_rng(2), PartSignatures(85)
-    for size in [7, 8, 12, 13, 20, 26, 40, 100, 700]:
-        for _ in range(150):
-            base = rng.integers(0, 2**63, size + size // 5, dtype=np.uint64)
-            changed = int(rng.integers(0, size // 5 + 1))
+@pytest.mark.parametrize("percent", [80, 85])
+def test_similar_sets_share_a_signature(percent):
+    """Of the signatures that two similar sets share, more are left than either set may ignore."""
+    rng, sign = np.random.default_rng(2), PartSignatures(percent)
+    for size in [4, 5, 6, 7, 8, 12, 13, 20, 26, 40, 100, 700]:
+        for _ in range(300):
+            extra = size // 5 + 1
+            base = rng.integers(0, 2**63, size + extra, dtype=np.uint64)
+            changed = int(rng.integers(0, extra + 1))
             one, other = np.unique(base[:size]), np.unique(base[changed // 2 : size + changed - changed // 2])
             both = len(np.intersect1d(one, other))
-            if 100 * both >= 85 * (len(one) + len(other) - both) and len(one) + len(other) > 2 * both:
+            if 100 * both >= percent * (len(one) + len(other) - both) and len(one) + len(other) > 2 * both:
                 (signs, spare), (others, spare_other) = sign(one), sign(other)
                 shared = [sum(int(s) % 2 == odd for s in set(signs) & set(others)) for odd in (0, 1)]
-                assert any(shared[odd] > min(spare[odd], spare_other[odd]) for odd in (0, 1))
+                assert any(shared[odd] > max(spare[odd], spare_other[odd]) for odd in (0, 1))
+
+
+def test_short_texts_that_differ_by_one_word_link(spark):
+    """Nine and ten words: 5 of 6 shingles are the same, which is more than 80 %."""
+    texts = {2 * i + j: " ".join(f"x{i}w{k}" for k in range(9 + j)) for i in range(300) for j in (0, 1)}
+    got = similar_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 5, 80)
+    assert {r.doc_id: r.component_id for r in got.collect()} == {i: i - i % 2 for i in texts}
+
+
+def test_a_document_without_an_id_changes_nothing_for_others(spark):
+    text = " ".join(f"w{k}" for k in range(60))
+    rows = [(None, text), (1, text), (2, text + " more"), (None, "alone")]
+    for order in (rows, rows[::-1]):
+        docs = spark.createDataFrame(order, "doc_id long, text string").coalesce(1)
+        got = {r.doc_id: r.component_id for r in similar_groups(docs, 5, 80).collect()}
+        assert got == {None: None, 1: 1, 2: 1}
 
 
 def test_empty_table(spark):

@@ -63,11 +63,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove passages that an earlier document has too."""
-    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    return (
-        repeats.remove_repeats(docs, PASSAGE_BYTES, carried=others)
-        .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-        .select(docs.columns)
+    # In one column, so that no name can clash with those of the search.
+    whole = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
+    found = {
+        "text": F.col("text"),
+        "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType),
+    }
+    return repeats.remove_repeats(whole, PASSAGE_BYTES, carried=["row"]).select(
+        *[found.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns]
     )
 
 

@@ -58,7 +58,7 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages in ZIP packages and read every record back by range."""
     packages = warc.write_packages(_table(spark, data_dir, "pages"), warc.archive_folder(spark))
-    number = lambda name: F.regexp_extract(name, r"(-?\d+)$", 1).cast("long")
+    number = lambda name: F.regexp_extract(name, r"(-?\d+)$", 1).try_cast("long")
     return warc.read_records(warc.read_index(packages)).select(
         number("record_id").alias("page_id"),
         "payload_bytes",
@@ -70,8 +70,8 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def held_out() -> F.Column:
-    """Whether a document is kept for measuring and never learnt from."""
-    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    """Whether a document is kept for measuring and never learnt from; one without an id is not."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from headcount.llm.tables import staged
+from headcount.llm.tables import passage, staged
 
 _SLOTS = 1 << 16
 #: Letter triples in a text depend on each other, so a text counts as this many at most.
@@ -43,10 +43,10 @@ def fit_languages(docs: DataFrame, texts_per_language: int = 400, chars: int = 4
     """Languages, and the log share of each letter triple in them, from docs (doc_id, text, lang).
 
     The driver gathers at most `texts_per_language` texts of each language, chosen by a hash, and
-    of each at most `chars` characters. Rows without a language or text are left out.
+    of each at most `chars` characters from anywhere in it. Rows without a language or text are left out.
     """
     spread = F.pmod(F.xxhash64("doc_id"), F.lit(64))
-    sample = F.struct(F.xxhash64("doc_id").alias("place"), F.substring("text", 1, chars).alias("text"))
+    sample = F.struct(F.xxhash64("doc_id").alias("place"), passage("text", chars).alias("text"))
     known = docs.where("lang is not null and text is not null")
     # Each of 64 shares keeps its own smallest hashes, so no task gathers a whole language.
     few = known.select("lang", spread.alias("share"), sample.alias("row"))
@@ -88,9 +88,10 @@ def identify_languages(pages: DataFrame, model: tuple[list[str], np.ndarray]) ->
     kind = pages.schema["page_id"].dataType.simpleString()
     declared = F.lower(F.regexp_extract("html", r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]{2,3})\b", 1))
     host = F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
+    # Of pages that share an id, the one with the greatest text counts.
+    pages = pages.groupBy("page_id").agg(F.max(F.struct("html", "url")).alias("row")).select("page_id", "row.*")
     read_pages = staged(
         pages.select("page_id", "html", F.nullif(declared, F.lit("")).alias("declared"), F.nullif(host, F.lit("")).alias("host"))
-        .dropDuplicates(["page_id"])
         .mapInArrow(read, f"page_id {kind}, declared string, host string, fits array<double>"),
         "pages",
     )

@@ -81,7 +81,7 @@ def mix_sources(
     other columns are ignored. Returns one row per input row: doc_id, source, size, source_size,
     target (its source's budget) and taken, the size the mix takes from it, repeats counted. The
     document that the budget ends in is taken in part. The same input and seed give the same mix.
-    Rows that repeat an id count each by itself; equal keys are ordered by id.
+    Rows that repeat an id count each by itself; equal keys are ordered by id, then size.
     """
     key = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 1)
     keyed = staged(
@@ -122,7 +122,7 @@ def mix_sources(
     rest = budget - epochs * F.col("source_size") - F.col("start")
     return (
         keyed.withColumn(
-            "within", _running_total(F.col("size"), ["source", "inner"], ["key", "doc_id"])
+            "within", _running_total(F.col("size"), ["source", "inner"], ["key", "doc_id", "size"])
         )
         .join(starts, F.col("source").eqNullSafe(F.col("s")) & (F.col("inner") == F.col("i")))
         .withColumn("start", F.col("range_start") + F.col("within"))
@@ -147,6 +147,10 @@ def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """
     copies = F.round(F.col("taken") / F.nullif("size", F.lit(0))).cast("int").alias("copies")
     times = mix.select(F.col("doc_id").alias("taken_id"), copies).where("copies > 0").distinct()
-    joined = docs.join(times, F.col("doc_id") == F.col("taken_id"))
-    columns = [docs[name] for name in docs.columns]
-    return joined.select(*columns, F.explode(F.sequence(F.lit(1), "copies"))).drop("col")
+    # In one column, so that no name of `docs` can clash.
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    return (
+        rows.join(times, F.col("row.doc_id") == F.col("taken_id"))
+        .select("row", F.explode(F.sequence(F.lit(1), "copies")))
+        .select("row.*")
+    )

@@ -18,6 +18,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from headcount.llm.tables import passage
+
 #: Texts are compressed in blocks, so that the dictionary matters all through a long text.
 BLOCK_BYTES = 2048
 DICTIONARY_BYTES = 112_640
@@ -87,7 +89,7 @@ def fit_quality(
 
     The driver gathers a sample that two parameters bound, whatever the size of the tables: at
     most `passages_per_label` documents of each label, chosen by a hash of the id, and of each at
-    most `passage_chars` characters. Half of them make the dictionaries, the rest the curve.
+    most `passage_chars` characters from anywhere in the text. Half of them make the dictionaries, the rest the curve.
     Other labels, null texts and repeated texts are left out. Without both kinds of label, every
     text scores the share of good ones (one half without any).
     """
@@ -101,7 +103,7 @@ def fit_quality(
         )
         chosen = some if chosen is None else chosen.unionAll(some)
     sample = (
-        docs.select("doc_id", F.substring("text", 1, passage_chars).alias("passage"))
+        docs.select("doc_id", passage("text", passage_chars).alias("passage"))
         .where(F.col("passage").isNotNull())
         .join(F.broadcast(chosen.distinct()), "doc_id")
         .groupBy("passage", "quality")
@@ -117,9 +119,9 @@ def fit_quality(
         share = (counts[1] + 0.5) / (sum(counts) + 1)
         return QualityModel(b"", b"", (float(np.log(share / (1 - share))), 0.0, 0.0, 0.0))
     halves: tuple[dict[int, list[bytes]], dict[int, list[bytes]]] = ({0: [], 1: []}, {0: [], 1: []})
-    for passage, quality in sample:
+    for text, quality in sample:
         for_dictionary, for_curve = (half[quality] for half in halves)
-        (for_curve if len(for_dictionary) > len(for_curve) else for_dictionary).append(passage)
+        (for_curve if len(for_dictionary) > len(for_curve) else for_dictionary).append(text)
     bad, good = _dictionary(halves[0][0]), _dictionary(halves[0][1])
     features = _Features(good, bad)
     curve = _logistic(

@@ -47,6 +47,13 @@ def word_count(text) -> F.Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def passage(text: str, chars: int) -> F.Column:
+    """At most `chars` characters of a text, from a place anywhere in it that its hash chooses."""
+    places = F.greatest(F.length(text) - F.lit(chars), F.lit(0)) + F.lit(1)
+    start = F.pmod(F.xxhash64(text), places).cast("int") + F.lit(1)
+    return F.substring(text, start, F.lit(chars))
+
+
 def free_shuffles(spark: SparkSession) -> None:
     """Have Spark delete the shuffle files of steps that are over and no longer referred to.
 

@@ -164,7 +164,7 @@ def write_packages(
     revisits = (
         shared.join(firsts.where("n > 1").drop("n"), "digest")
         .where(F.col("page_id") != F.col("first"))
-        .select("page_id", F.col("first").alias("refers_to"))
+        .select("page_id", "digest", F.col("first").alias("refers_to"))
         .distinct()
     )
     fs, path, _ = hadoop_fs(pages.sparkSession, folder)
@@ -182,7 +182,7 @@ def write_packages(
             )
 
     return staged(
-        pages.join(revisits, "page_id", "left").mapInArrow(
+        pages.join(revisits, ["page_id", "digest"], "left").mapInArrow(
             write, "package string, records long, bytes long"
         ),
         "packages",

@@ -46,3 +46,24 @@ def test_documents_without_an_id_are_kept(spark):
     # One source makes up one and a half times its size: every document comes at least once.
     mixed = corpus_pipeline.mix_sources(spark, docs, "")
     assert {row.doc_id for row in mixed.collect()} == set(ids)
+
+
+def test_extra_columns_pass_through(spark):
+    """Names that the stages use for columns of their own."""
+    names = ["id", "col", "copies", "starts", "counts", "n_bytes", "row", "sign", "taken_id", "size"]
+    rows = [(*row, *[f"{name}{row[0]}" for name in names]) for row in made_rows(range(6))]
+    schema = SCHEMA + "".join(f", {name} string" for name in names)
+    docs = spark.createDataFrame(rows, schema)
+    for stage in (corpus_pipeline.keep_one_of_each_group, corpus_pipeline.cut_repeated_passages):
+        docs = corpus_pipeline.staged(stage(spark, docs, ""), "test")
+        assert docs.columns[5:] == names and sorted(map(tuple, docs.collect())) == rows
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert mixed.columns == docs.columns and set(map(tuple, mixed.collect())) == set(rows)
+    assert corpus_pipeline.tokenize(spark, mixed, "").count() == mixed.count()
+
+
+def test_no_documents(spark, sf001):
+    docs = spark.createDataFrame([], SCHEMA)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = corpus_pipeline.staged(stage(spark, docs, sf001), "test")
+        assert docs.collect() == []

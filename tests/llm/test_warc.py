@@ -6,6 +6,7 @@ import zipfile
 
 import pytest
 
+from headcount.llm import jobs
 from headcount.llm.warc import find_packages, package_members, read_index, read_records, write_packages
 
 SCHEMA = "page_id long, url string, html string, digest string"
@@ -34,6 +35,21 @@ def test_pages_come_back_unchanged(spark, scratch):
         assert record.payload == (None if revisit else payload)
 
 
+def test_pages_without_an_id_or_with_the_same_one(spark, tmp_path):
+    """Every payload is kept: page 5 once repeats page 3 and once does not."""
+    same, other = "<p>same</p>" * 20, "<p>other</p>" * 20
+    pages = [(3, "u", same), (5, "u", same), (5, "u", other), (None, "u", same), (None, "u", "")]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    table.write.parquet(f"{tmp_path}/pages.parquet")
+    got = jobs.archive_pages(spark, str(tmp_path)).collect()
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert sorted((str(r.page_id), r.payload_digest, r.record_type) for r in got) == sorted(
+        [("3", digest(same), "response"), ("5", digest(same), "revisit"), ("5", digest(other), "response"),
+         ("None", digest(same), "response"), ("None", digest(""), "response")]
+    )
+    assert {r.refers_to for r in got if r.record_type == "revisit"} == {3}
+
+
 def test_only_chosen_records_are_fetched(spark, scratch):
     pages = [(i, f"http://a.example/{i}", f"text {i}", None) for i in range(50)]
     packages = write_packages(spark.createDataFrame(pages, SCHEMA), f"{scratch}/chosen")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 
 from pyspark.sql import SparkSession
 
@@ -33,9 +34,12 @@ def scratch_root(spark: SparkSession) -> str:
     """Root for intermediate tables that cut lineage: the session's checkpoint folder.
 
     Uses the folder the cluster names in `spark.checkpoint.dir` (or the one set on the
-    SparkContext); without one, a `_scratch` folder beside the tables.
+    SparkContext). Without one, a local session gets a `_scratch` folder beside the tables; on a
+    cluster that folder might exist on one machine only, so this fails.
     """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors reach")
     return _join(root, "headcount") if root else _join(tables_root(spark), "_scratch")
 
 

@@ -69,11 +69,11 @@ def test_grid_csv_with_capitalised_header_and_no_final_newline(spark, scratch):
     path = os.path.join(tempfile.mkdtemp(dir=scratch), "grid.csv")
     with open(path, "w") as fh:
         fh.write("Position,Min,Mid,Max,Min_H,Mid_H,Max_H\n")
-        fh.write("Clerk,30000,40000,50000,14.42,19.23,24.04\n")
+        fh.write("Archivist,31200,36400,41600,15.00,17.50,20.00\n")
         fh.write("Chief,62400,83200,104000,,40.00,50.00")
     grid = typed.type_salary_grid(readers.read_salary_grid(spark, path, fmt="csv"))
     assert grid.collect() == [
-        ("Clerk", 30000, 40000, 50000, 14.42, 19.23, 24.04),
+        ("Archivist", 31200, 36400, 41600, 15.0, 17.5, 20.0),
         ("Chief", 62400, 83200, 104000, None, 40.0, 50.0),
     ]
 

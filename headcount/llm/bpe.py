@@ -14,16 +14,17 @@ import json
 import math
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-#: A worker remembers the encoding of so many words, up to so many characters each: about 60 MB. The
-#: store is emptied when it is full. It stays small since workers go on to other steps.
-REMEMBERED_WORDS, SHORT_WORD = 200_000, 24
+from headcount.llm.tables import kept_between_tasks
+
+#: A worker remembers the encoding of so many words, up to so many characters each: about 220 MB. The
+#: store is emptied when it is full, and goes when the worker begins a step of another kind.
+REMEMBERED_WORDS, SHORT_WORD = 1_000_000, 24
 #: Moves the last character of a word, which carries the end mark, out of the plain alphabet.
 _LAST = 0x10000
 
@@ -176,7 +177,7 @@ class Codec:
         return " ".join([texts[offsets[i] : offsets[i + 1]] for i in ids])
 
 
-@lru_cache(maxsize=1)
+@kept_between_tasks
 def shared_codec(tokenizer_json: str) -> Codec:
     """The codec of a tokenizer file, kept with the words it knows for a worker's later tasks."""
     return Codec(tokenizer_json)

@@ -30,7 +30,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from headcount.llm.components import connected_components
 from headcount.llm.shingles import Shingler, mixed
-from headcount.llm.tables import drop_staged, free_shuffles, staged
+from headcount.llm.tables import drop_staged, free_shuffles, release_kept, staged
 
 #: Up to this many differing elements, signatures combine two parts each.
 _FEW = 3
@@ -99,6 +99,7 @@ def _describe(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_kept()
         shingler, signatures, met = Shingler(width), PartSignatures(percent), set()
         for batch in batches:
             sizes, hashes, signs, spare = [], [], [], []

@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headcount.llm.tables import passage
+from headcount.llm.tables import passage, release_kept
 
 #: Texts are compressed in blocks, so that the dictionary matters all through a long text.
 BLOCK_BYTES = 2048
@@ -142,6 +142,7 @@ def keep_good(docs: DataFrame, model: QualityModel, at_least: float) -> DataFram
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_kept()
         good, bad, curve = shared.value
         features = _Features(good, bad)
         for batch in batches:

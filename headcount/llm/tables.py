@@ -5,6 +5,7 @@ from __future__ import annotations
 import gc
 import time
 import uuid
+from functools import lru_cache
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,23 @@ def drop_staged(*tables: DataFrame) -> None:
         fs.delete(path, True)
 
 
+#: Functions whose last result this worker keeps.
+_kept: list = []
+
+
+def kept_between_tasks(function):
+    """Have a worker keep the last result of a function for later tasks, until `release_kept`."""
+    kept = lru_cache(maxsize=1)(function)
+    _kept.append(kept)
+    return kept
+
+
+def release_kept() -> None:
+    """Free what earlier steps left in this worker. Steps that need much memory begin with it."""
+    for function in _kept:
+        function.cache_clear()
+
+
 def word_count(text) -> F.Column:
     """Number of words of a text column; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

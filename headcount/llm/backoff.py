@@ -1,74 +1,202 @@
-"""Scoring documents with a word-pair model and stupid backoff, by joins.
+"""Scoring documents with an n-gram model and stupid backoff, by joins with tables of counts.
 
-A word is scored by how often it follows the word before it in other documents, as a share of that
-word's count. Where the pair occurs in no other document, the word's own share of all words counts,
-times a constant.
+A word is scored by how often it follows the words before it in other documents, as a share of all
+places where those words occur. Where it never does, fewer words before it count, times a constant for
+each word given up; in the end the word's own share of all words.
+
+Documents are put in blocks, and a block sends each of its n-grams only once, with a count. So an n-gram
+that nearly all documents have is a small number of entries. N-grams travel in lists by ranges of their
+hash, one length after the other, and the totals of a range return to the blocks in the same order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from headcount.llm.shingles import Shingler
-from headcount.llm.tables import staged
+from headcount.llm.shingles import mixed
+from headcount.llm.tables import free_shuffles, staged
 
+#: Words from which a block is full, and words of the corpus for each range of hashes.
+_BLOCK, _RANGE = 1 << 20, 1 << 20
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers as bytes, all lowest bytes first. Small or sorted numbers compress well like this."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def _joined(lists: Iterable[bytes], kind: type) -> np.ndarray:
+    return np.concatenate([np.empty(0, kind), *(_unpacked(data, kind) for data in lists)])
+
+
+def _blocks(docs: DataFrame) -> DataFrame:
+    """Words of many documents in one row: ids, sizes, vocabulary (a hash of each word), words."""
+    kind = docs.schema["doc_id"].dataType
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def row() -> pa.RecordBatch:
+            hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, numbers), np.uint64, len(numbers))
+            return pa.RecordBatch.from_pydict(
+                {
+                    "ids": pa.array([ids], pa.list_(to_arrow_type(kind))),
+                    "sizes": pa.array([[len(t) for t in texts]], pa.list_(pa.int64())),
+                    "vocabulary": pa.array([hashes.tobytes()], pa.binary()),
+                    "words": pa.array([_packed(np.concatenate(texts))], pa.binary()),
+                }
+            )
+
+        ids, texts, size = [], [], 0
+        numbers = defaultdict()
+        numbers.default_factory = numbers.__len__
+        for batch in batches:
+            for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
+                words = (text.as_py() or "").encode("utf-8", "replace").lower().split()
+                ids.append(doc_id.as_py())
+                texts.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
+                size += len(words)
+                if size >= _BLOCK:
+                    yield row()
+                    ids, texts, size = [], [], 0
+                    numbers.clear()
+        if ids:
+            yield row()
+
+    layout = f"ids array<{kind.simpleString()}>, sizes array<long>, vocabulary binary, words binary"
+    return docs.select("doc_id", "text").mapInArrow(blocks, layout)
+
+
+def _grams(block: dict, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the words at which an n-gram of one document ends, and the n-grams' hashes."""
+    words = np.frombuffer(block["vocabulary"], np.uint64)[_unpacked(block["words"], np.int32)]
+    sizes = np.array(block["sizes"], np.int64)
+    place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    hashes = np.zeros(len(words), np.uint64)
+    for length in range(longest):
+        hashes = mixed(np.r_[np.zeros(1, np.uint64), hashes[:-1]][: len(words)] * np.uint64(3) + words)
+        ends = np.flatnonzero(place >= length)
+        yield ends, hashes[ends]
 
-def score_documents(docs: DataFrame, backoff: float = 0.4) -> DataFrame:
-    """Mean log score per word: doc_id, n_words, log_score.
 
-    Counts come from all of `docs` (doc_id, text; other columns are ignored); a document's own pairs
-    do not count for itself. A-Z count as a-z. The first word is scored by its own share. Without
-    words, log_score is null. Rows that repeat an id count as one document.
+def _totals(blocks: DataFrame, length: int, ranges: int) -> DataFrame:
+    """How often all blocks together have each n-gram of each block: block, length, range, totals.
+
+    Totals are in order of the n-grams' hashes.
     """
+    width = np.uint64(2**64 // ranges + 1) if ranges > 1 else None
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = Shingler(1)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(batch.num_rows):
-                found = words.words(batch.column("text")[i].as_py()).astype(np.int64)
-                before = np.r_[np.zeros(1, np.int64), found[:-1]][: len(found)]
-                both, n = np.unique(np.c_[before, found], axis=0, return_counts=True)
+            for block in (row for i in range(batch.num_rows) for row in batch.slice(i, 1).to_pylist()):
+                *_, (_, hashes) = _grams(block, length)
+                hashes, counts = np.unique(hashes, return_counts=True)
+                owner = hashes // width if width else np.zeros_like(hashes)
+                starts = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]][: len(owner)])
+                ends = np.r_[starts[1:], len(owner)][: len(starts)]
+                counts = counts.astype(np.int64)
                 yield pa.RecordBatch.from_pydict(
                     {
-                        "doc_id": pa.array([batch.column("doc_id")[i].as_py()] * len(both), batch.schema.field("doc_id").type),
-                        "before": pa.array(both[:, 0]), "word": pa.array(both[:, 1]), "n": pa.array(n.astype(np.int32)),
+                        "range": pa.array(owner[starts].astype(np.int64)),
+                        "block": pa.array([block["block"]] * len(starts), pa.int64()),
+                        "grams": pa.array([_packed(hashes[s:e]) for s, e in zip(starts, ends)], pa.binary()),
+                        "counts": pa.array([_packed(counts[s:e]) for s, e in zip(starts, ends)], pa.binary()),
                     }
                 )
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    found = (
-        docs.select("doc_id", "text").mapInArrow(pairs, f"doc_id {kind}, before long, word long, n int")
-        .repartition("before", "word")
-    )
-    counts = found.groupBy("before", "word").agg(F.sum("n").alias("everywhere"))
-    elsewhere = F.col("everywhere") - F.col("n")
-    seen = (elsewhere > 0) & (F.col("before") != 0)
-    # A pair seen elsewhere is divided by the count of the word before; else the word counts alone.
-    parts = staged(
-        found.join(counts, ["before", "word"])
-        .select(
-            "doc_id", F.when(seen, F.col("before")).otherwise(F.col("word")).alias("word"), "n",
-            F.when(seen, F.col("n")).otherwise(-F.col("n")).alias("sign"),
-            F.when(seen, F.log(elsewhere.cast("double"))).otherwise(F.when(F.col("before") != 0, F.log(F.lit(backoff))).otherwise(0.0)).alias("known"),
+    def add(lists: pa.Table) -> pa.Table:
+        counts = [_unpacked(data.as_py(), np.int64) for data in lists["counts"]]
+        hashes = _joined((data.as_py() for data in lists["grams"]), np.uint64)
+        _, gram = np.unique(hashes, return_inverse=True)
+        totals = np.bincount(gram, np.concatenate(counts)).astype(np.int64)[gram]
+        own = np.split(totals, np.cumsum([len(c) for c in counts])[:-1])
+        return pa.table(
+            {
+                "block": lists["block"],
+                "length": pa.array([length] * len(own), pa.int64()),
+                "range": lists["range"],
+                "totals": pa.array([_packed(t) for t in own], pa.binary()),
+            }
         )
-        .groupBy("doc_id", "word")
-        .agg(F.sum("n").alias("n"), F.sum(F.col("known") * F.col("n")).alias("known"), F.sum("sign").alias("seen")),
-        "parts",
-    )
-    words = counts.groupBy("word").agg(F.sum("everywhere").alias("total"))
-    size = counts.agg(F.sum("everywhere")).first()[0] or 0
-    log_count = F.log(F.col("total").cast("double"))
-    scored = parts.join(words, "word").select(
-        "doc_id", "n",
-        # Pairs seen elsewhere are divided by the count, single words multiplied by their share.
-        (F.col("known") - F.col("seen") * log_count - (F.col("n") - F.col("seen")) / 2 * F.lit(float(np.log(max(size, 1))))).alias("score"),
+
+    return (
+        blocks.select("block", "sizes", "vocabulary", "words")
+        .mapInArrow(count, "range long, block long, grams binary, counts binary")
+        .groupBy("range")
+        .applyInArrow(add, "block long, length long, range long, totals binary")
     )
-    scores = scored.groupBy("doc_id").agg(F.sum("n").alias("n_words"), F.sum("score").alias("score"))
-    return docs.select("doc_id").distinct().join(scores, "doc_id", "left").select(
-        "doc_id", F.coalesce("n_words", F.lit(0).cast("long")).alias("n_words"), (F.col("score") / F.col("n_words")).alias("log_score")
+
+
+def _scores(block: dict, totals: list[np.ndarray], size: int, backoff: float) -> np.ndarray:
+    """Sum of the log scores of each document's words."""
+    sizes = np.array(block["sizes"], np.int64)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    before = score = np.zeros(0)
+    for (ends, hashes), total in zip(_grams(block, len(totals)), totals):
+        _, gram = np.unique(hashes, return_inverse=True)
+        everywhere = np.zeros(len(owner), np.int64)
+        everywhere[ends] = total[gram]
+        if not len(before):
+            score = np.log(everywhere / max(size, 1))
+        else:
+            own = mixed(hashes + owner[ends].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+            _, gram, counts = np.unique(own, return_inverse=True, return_counts=True)
+            elsewhere = everywhere[ends] - counts[gram]
+            seen = elsewhere > 0
+            score[ends[~seen]] += np.log(backoff)
+            score[ends[seen]] = np.log(elsewhere[seen] / before[ends[seen] - 1])
+        before = everywhere
+    return np.bincount(owner, score, len(sizes))
+
+
+def score_documents(docs: DataFrame, order: int = 3, backoff: float = 0.4) -> DataFrame:
+    """Mean log score per word: doc_id, n_words, log_score.
+
+    A word is scored with up to `order` - 1 words before it. Counts come from all of `docs` (doc_id,
+    text; other columns are ignored); a document's own n-grams of two words or more do not count for
+    itself. A-Z count as a-z. The first word is scored by its own share. Without words, log_score is
+    null. Every row is a document of its own and gives a row, whether its id is null or repeated.
+    """
+    blocks = staged(_blocks(docs).withColumn("block", F.monotonically_increasing_id()), "words")
+    words = F.aggregate("sizes", F.lit(0).cast("long"), lambda total, n: total + n)
+    size = blocks.agg(F.sum(words)).first()[0] or 0
+    totals = []
+    for length in range(1, order + 1):
+        totals.append(staged(_totals(blocks, length, size // _RANGE + 1), "totals"))
+        free_shuffles(docs.sparkSession)
+
+    def score(block: pa.Table, lists: pa.Table) -> pa.Table:
+        (row,) = block.to_pylist()
+        lists = lists.sort_by([("length", "ascending"), ("range", "ascending")]).to_pylist()
+        known = [
+            _joined((part["totals"] for part in lists if part["length"] == length), np.int64)
+            for length in range(1, order + 1)
+        ]
+        sizes = np.array(row["sizes"], np.int64)
+        sums = _scores(row, known, size, backoff)
+        return pa.table(
+            {
+                "doc_id": block["ids"].combine_chunks().flatten(),
+                "n_words": pa.array(sizes),
+                "log_score": pa.array(sums / np.maximum(sizes, 1), mask=sizes == 0),
+            }
+        )
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return (
+        blocks.groupBy("block")
+        .cogroup(reduce(DataFrame.unionAll, totals).groupBy("block"))
+        .applyInArrow(score, f"doc_id {kind}, n_words long, log_score double")
     )

@@ -5,32 +5,54 @@ from collections import Counter
 
 import pytest
 
-from headcount.llm.backoff import score_documents
-
-TEXTS = {1: "a b a c", 2: "A b\tb c d", 3: None, 4: "", 5: "x", 6: "a b " * 9000, 7: "é z"}
-
-
-def by_hand():
-    words = {i: (t or "").lower().split() for i, t in TEXTS.items()}
-    single = Counter(w for ws in words.values() for w in ws)
-    size, result = sum(single.values()), {}
-    for i, own in words.items():
-        others = Counter(p for j, ws in words.items() if j != i for p in zip(ws, ws[1:]))
-        total = math.log(single[own[0]] / size) if own else 0.0
-        for pair in zip(own, own[1:]):
-            seen = others[pair]
-            total += math.log(seen / single[pair[0]] if seen else 0.4 * single[pair[1]] / size)
-        result[i] = (len(own), total / len(own) if own else None)
-    return result
-
-
-def test_scores(spark):
-    rows = [(i, t, "x", 1) for i, t in TEXTS.items()]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, word string, n int")
-    got = {r.doc_id: (r.n_words, r.log_score) for r in score_documents(docs).collect()}
-    want = by_hand()
-    assert got.keys() == want.keys()
-    for i, (n, score) in want.items():
-        assert got[i][0] == n
-        assert got[i][1] == (None if score is None else pytest.approx(score))
-    assert score_documents(docs.limit(0)).collect() == []
+from headcount.llm import backoff
+
+TEXTS = [
+    (1, "a b a c"), (2, "A b\tb c d"), (3, None), (4, ""), (5, "x"), (6, "a b " * 9000), (7, "é z"),
+    (None, "b c d a b a"), (8, "c d a b"), (8, "c d a b"), (9, "d a b a c"),
+]
+
+
+def grams(words, length):
+    return [tuple(words[i : i + length]) for i in range(len(words) - length + 1)]
+
+
+def by_hand(order):
+    """Scores in the order of TEXTS, each row a document of its own."""
+    texts = [(t or "").lower().split() for _, t in TEXTS]
+    counts = Counter(g for words in texts for n in range(1, order + 1) for g in grams(words, n))
+    size = sum(map(len, texts))
+    for words in texts:
+        own = Counter(g for n in range(2, order + 1) for g in grams(words, n))
+        total = 0.0
+        for i in range(len(words)):
+            factor = 1.0
+            for first in range(max(0, i - order + 1), i + 1):
+                gram = tuple(words[first : i + 1])
+                if first == i:
+                    total += math.log(factor * counts[gram] / size)
+                elif counts[gram] > own[gram]:
+                    total += math.log(factor * (counts[gram] - own[gram]) / counts[gram[:-1]])
+                    break
+                factor *= 0.4
+        yield len(words), total / len(words) if words else None
+
+
+def key(row):
+    return tuple((v is None, v or 0) for v in row)
+
+
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_scores(spark, order, monkeypatch):
+    monkeypatch.setattr(backoff, "_RANGE", 5000)  # several ranges of hashes
+    rows = [(i, t, "x", 1) for i, t in TEXTS]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, words string, block int")
+    got = sorted((tuple(r) for r in backoff.score_documents(docs, order).collect()), key=key)
+    want = sorted(((i, n, s) for (i, _), (n, s) in zip(TEXTS, by_hand(order))), key=key)
+    assert [r[:2] for r in got] == [r[:2] for r in want]
+    assert [r[2] for r in got] == [s if s is None else pytest.approx(s) for _, _, s in want]
+
+
+def test_no_documents(spark):
+    docs = spark.createDataFrame([], "doc_id string, text string")
+    assert backoff.score_documents(docs).collect() == []

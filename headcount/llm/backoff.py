@@ -12,7 +12,7 @@ hash, one length after the other, and the totals of a range return to the blocks
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from headcount.llm.packing import joined, packed, unpacked
 from headcount.llm.shingles import mixed
 from headcount.llm.tables import free_shuffles, staged
 
@@ -29,20 +30,6 @@ from headcount.llm.tables import free_shuffles, staged
 _BLOCK, _RANGE = 1 << 20, 1 << 20
 
 
-def _packed(values: np.ndarray) -> bytes:
-    """Numbers as bytes, all lowest bytes first. Small or sorted numbers compress well like this."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
-
-
-def _unpacked(data: bytes, kind: type) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
-    return np.ascontiguousarray(planes.T).view(kind).ravel()
-
-
-def _joined(lists: Iterable[bytes], kind: type) -> np.ndarray:
-    return np.concatenate([np.empty(0, kind), *(_unpacked(data, kind) for data in lists)])
-
-
 def _blocks(docs: DataFrame) -> DataFrame:
     """Words of many documents in one row: ids, sizes, vocabulary (a hash of each word), words."""
     kind = docs.schema["doc_id"].dataType
@@ -55,7 +42,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
                     "ids": pa.array([ids], pa.list_(to_arrow_type(kind))),
                     "sizes": pa.array([[len(t) for t in texts]], pa.list_(pa.int64())),
                     "vocabulary": pa.array([hashes.tobytes()], pa.binary()),
-                    "words": pa.array([_packed(np.concatenate(texts))], pa.binary()),
+                    "words": pa.array([packed(np.concatenate(texts))], pa.binary()),
                 }
             )
 
@@ -81,7 +68,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
 
 def _grams(block: dict, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length, the words at which an n-gram of one document ends, and the n-grams' hashes."""
-    words = np.frombuffer(block["vocabulary"], np.uint64)[_unpacked(block["words"], np.int32)]
+    words = np.frombuffer(block["vocabulary"], np.uint64)[unpacked(block["words"], np.int32)]
     sizes = np.array(block["sizes"], np.int64)
     place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     hashes = np.zeros(len(words), np.uint64)
@@ -111,14 +98,14 @@ def _totals(blocks: DataFrame, length: int, ranges: int) -> DataFrame:
                     {
                         "range": pa.array(owner[starts].astype(np.int64)),
                         "block": pa.array([block["block"]] * len(starts), pa.int64()),
-                        "grams": pa.array([_packed(hashes[s:e]) for s, e in zip(starts, ends)], pa.binary()),
-                        "counts": pa.array([_packed(counts[s:e]) for s, e in zip(starts, ends)], pa.binary()),
+                        "grams": pa.array([packed(hashes[s:e]) for s, e in zip(starts, ends)], pa.binary()),
+                        "counts": pa.array([packed(counts[s:e]) for s, e in zip(starts, ends)], pa.binary()),
                     }
                 )
 
     def add(lists: pa.Table) -> pa.Table:
-        counts = [_unpacked(data.as_py(), np.int64) for data in lists["counts"]]
-        hashes = _joined((data.as_py() for data in lists["grams"]), np.uint64)
+        counts = [unpacked(data.as_py(), np.int64) for data in lists["counts"]]
+        hashes = joined((data.as_py() for data in lists["grams"]), np.uint64)
         _, gram = np.unique(hashes, return_inverse=True)
         totals = np.bincount(gram, np.concatenate(counts)).astype(np.int64)[gram]
         own = np.split(totals, np.cumsum([len(c) for c in counts])[:-1])
@@ -127,7 +114,7 @@ def _totals(blocks: DataFrame, length: int, ranges: int) -> DataFrame:
                 "block": lists["block"],
                 "length": pa.array([length] * len(own), pa.int64()),
                 "range": lists["range"],
-                "totals": pa.array([_packed(t) for t in own], pa.binary()),
+                "totals": pa.array([packed(t) for t in own], pa.binary()),
             }
         )
 
@@ -181,7 +168,7 @@ def score_documents(docs: DataFrame, order: int = 3, backoff: float = 0.4) -> Da
         (row,) = block.to_pylist()
         lists = lists.sort_by([("length", "ascending"), ("range", "ascending")]).to_pylist()
         known = [
-            _joined((part["totals"] for part in lists if part["length"] == length), np.int64)
+            joined((part["totals"] for part in lists if part["length"] == length), np.int64)
             for length in range(1, order + 1)
         ]
         sizes = np.array(row["sizes"], np.int64)

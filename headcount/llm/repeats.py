@@ -7,28 +7,39 @@ one text. Its Burrows-Wheeler transform is searched breadth first: intervals of
 share a prefix are extended backwards by one byte at a time, which finds common prefixes by
 increasing length, and the search stops at `length`. What still shares an interval then is equal.
 
-An anchor from a line that very many documents have, each between other words, has too many
-segments for one text. Their strings are compared by 128-bit hashes instead, spread over all tasks.
+A line that very many documents have, each between other words, gives its anchors more segments
+than fit into one text. Their strings are dealt to several texts by a hash, which equal strings
+share, and each text is searched in the same way.
+
+Documents travel in blocks. A block sends each of its anchors and each different segment once,
+however many of its documents have them, and gets back which strings are repeated.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator, Sequence
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from headcount.llm.packing import joined, packed
 from headcount.llm.shingles import mixed
-from headcount.llm.tables import drop_staged, free_shuffles, staged
+from headcount.llm.tables import free_shuffles, staged
 
-#: Segments are joined until the text to be searched has this many bytes. Anchors whose segments
-#: have more are not searched as a text.
+#: Bytes of segments from which a text is searched. Anchors with more are split.
 _SEARCH_BYTES = 1 << 20
 
+#: Bytes of text in a block, and for each range of anchors.
+_BLOCK_BYTES, _RANGE_BYTES = 1 << 23, 1 << 26
+
 
 def _hashes(text: np.ndarray, length: int, salt: int = 1) -> np.ndarray:
     """Hash of each string of `length` bytes; those of 1, 2, 4, ... bytes give any length."""
@@ -118,173 +129,238 @@ def _first_documents(segments: list[bytes], owners: np.ndarray, length: int) ->
     return np.split(first[numbers], np.cumsum(counts)[:-1])
 
 
-def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
-    """Where strings start that also start in a document with a smaller id: id, start, count.
+def _segments(text: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Strings that follow each other and share an anchor: anchor, first start, end of the starts.
 
-    `docs` has id (long) and text (binary). `count` strings from byte `start` on are repeated.
+    Also gives a hash of each segment's bytes. None has more than `length` starts.
     """
+    found = _anchors(text, length)
+    starts, ends = _runs(found)
+    if len(starts) and (ends - starts).max() > length:
+        starts = np.flatnonzero((np.arange(len(found)) - np.repeat(starts, ends - starts)) % length == 0)
+        ends = np.r_[starts[1:], len(found)]
+    gram = max(1, length // 3)
+    hashes, content = _hashes(text, gram), (ends - starts).astype(np.uint64)
+    for step in range(0, 2 * length, gram):
+        content = mixed(content * np.uint64(3) + hashes[np.minimum(starts + step, ends + length - 1 - gram)])
+    return mixed(found[starts]), starts, ends, content
+
+
+def _block_segments(block: pa.Table, length: int) -> tuple[np.ndarray, ...]:
+    """Segments of all documents of a block that have an id: row, anchor, start, end, hash."""
+    found = [(np.empty(0, np.int64), np.empty(0, np.uint64), *[np.empty(0, np.int64)] * 2, np.empty(0, np.uint64))]
+    for row, (number, text) in enumerate(zip(block["id"], block["text"])):
+        text = np.frombuffer(text.as_py(), np.uint8)
+        if number.is_valid and len(text) >= length:
+            segments = _segments(text, length)
+            found.append((np.full(len(segments[0]), row), *segments))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _shared_segments(block: pa.Table, parts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Distinct segments with a shared anchor, their groups, and where they are.
 
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    `parts` holds, for each anchor of the block in order, into how many groups its strings are
+    split, or 0 if no other document has it. Returns segments, groups, and for each place the
+    segment's number, row and start.
+    """
+    row, anchor, start, end, _ = _block_segments(block, length)
+    parts = parts[np.unique(anchor, return_inverse=True)[1]]
+    # Strings of a split anchor stand alone, as each goes to the group that its own hash chooses.
+    pieces = np.where(parts > 1, end - start, parts)
+    row, anchor, end, parts = (np.repeat(c, pieces) for c in (row, anchor, end, parts))
+    inside = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    start = np.repeat(start, pieces) + inside
+    end = np.where(parts > 1, start + 1, end) + length - 1
+    texts, numbers = block["text"].to_pylist(), {}
+    number = np.fromiter(
+        (
+            numbers.setdefault(texts[r][s:e], len(numbers))
+            for r, s, e in zip(row.tolist(), start.tolist(), end.tolist())
+        ),
+        np.int64,
+        len(row),
+    )
+    _, first = np.unique(number, return_index=True)
+    segments, parts = list(numbers), parts[first]
+    salts = [xxhash.xxh3_64_intdigest(s) % p if p > 1 else 0 for s, p in zip(segments, parts.tolist())]
+    group = anchor[first] + np.array(salts, np.uint64)
+    return segments, group, number, row, start
+
+
+def _blocks(docs: DataFrame) -> DataFrame:
+    """Many documents in one row, as compressed Arrow data, with their size and a number."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def block() -> pa.RecordBatch:
+            sink = pa.BufferOutputStream()
+            options = pa.ipc.IpcWriteOptions(compression="zstd")
+            with pa.ipc.new_stream(sink, held[0].schema, options=options) as stream:
+                for rows in held:
+                    stream.write_batch(rows)
+            data = pa.array([sink.getvalue().to_pybytes()], pa.binary())
+            size = sum(pc.sum(pc.binary_length(rows.column("text"))).as_py() for rows in held)
+            return pa.RecordBatch.from_pydict({"rows": data, "size": pa.array([size], pa.int64())})
+
+        held, size, current = [], 0, 0
         for batch in batches:
-            found = [
-                np.unique(_anchors(np.frombuffer(t.as_py(), np.uint8), length)) for t in batch.column("text")
-            ]
-            ends = np.cumsum([0] + [len(f) for f in found])
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "id": batch.column("id"),
-                    "anchors": pa.ListArray.from_arrays(
-                        pa.array(ends, pa.int32()), pa.array(np.concatenate(found).astype(np.int64))
-                    ),
-                }
-            )
+            sizes = size + np.cumsum(pc.binary_length(batch.column("text")).to_numpy().astype(np.int64))
+            for start, end in zip(*_runs(sizes // _BLOCK_BYTES)):
+                if held and sizes[start] // _BLOCK_BYTES != current:
+                    yield block()
+                    held = []
+                current = sizes[start] // _BLOCK_BYTES
+                held.append(batch.slice(start, end - start))
+            size = sizes[-1] if len(sizes) else size
+        if held:
+            yield block()
+
+    packed = docs.mapInArrow(pack, "rows binary, size long").withColumn("block", F.monotonically_increasing_id())
+    return staged(packed, "blocks")
+
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _opened(rows: pa.Scalar) -> pa.Table:
+    return pa.ipc.open_stream(rows.as_buffer()).read_all()
+
+
+def _groups(blocks: DataFrame, length: int, ranges: int) -> DataFrame:
+    """For each block and range of anchors, the number of groups of each anchor: block, range, parts.
+
+    An anchor that only one document has gets 0. One whose segments fit into a text to be searched
+    gets 1, others as many as it takes.
+    """
+    width = np.uint64(2**64 // ranges + 1) if ranges > 1 else None
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(batch.num_rows):
-                text, shared = batch.column("text")[i].as_py(), batch.column("shared")[i].values
-                found = _anchors(np.frombuffer(text, np.uint8), length).astype(np.int64)
-                starts, ends = _runs(found)
-                keep = np.isin(found[starts], shared.to_numpy())
-                starts, ends = starts[keep], ends[keep]
+            for number, rows in zip(batch.column("block"), batch.column("rows")):
+                row, anchor, _, _, content = _block_segments(_opened(rows), length)
+                anchors, first, place = np.unique(anchor, return_index=True, return_inverse=True)
+                last = np.zeros(len(anchors), np.int64)
+                np.maximum.at(last, place, row)
+                _, distinct = np.unique(content, return_index=True)
+                segments = np.bincount(place[distinct], minlength=len(anchors))
+                segments = (2 * segments + (row[first] != last)).astype(np.uint32)
+                owner = anchors // width if width else np.zeros_like(anchors)
+                starts, ends = _runs(owner)
                 yield pa.RecordBatch.from_pydict(
                     {
-                        "anchor": pa.array(found[starts]),
-                        "segment": pa.array(
-                            [text[s : e + length - 1] for s, e in zip(starts, ends)], pa.binary()
-                        ),
-                        "id": pa.array(np.full(len(starts), batch.column("id")[i].as_py())),
-                        "start": pa.array(starts.astype(np.int64)),
+                        "range": pa.array(owner[starts].astype(np.int64)),
+                        "block": pa.array([number.as_py()] * len(starts), pa.int64()),
+                        "anchors": pa.array([packed(anchors[s:e]) for s, e in zip(starts, ends)], pa.binary()),
+                        "segments": pa.array([packed(segments[s:e]) for s, e in zip(starts, ends)], pa.binary()),
                     }
                 )
 
+    def split(lists: pa.Table) -> pa.Table:
+        sizes = [len(data.as_py()) // 8 for data in lists["anchors"]]
+        anchors = joined((data.as_py() for data in lists["anchors"]), np.uint64)
+        segments = joined((data.as_py() for data in lists["segments"]), np.uint32)
+        _, place, blocks_with = np.unique(anchors, return_inverse=True, return_counts=True)
+        shared = (blocks_with > 1) | (np.bincount(place, segments & 1) > 0)
+        total = np.bincount(place, segments >> 1)
+        parts = np.where(total * 2 * length > _SEARCH_BYTES, total * length * length // _SEARCH_BYTES + 1, 1)
+        parts = (parts * shared).astype(np.int64)[place]
+        return pa.table(
+            {
+                "block": lists["block"],
+                "range": lists["range"],
+                "parts": pa.array([packed(p) for p in np.split(parts, np.cumsum(sizes)[:-1])], pa.binary()),
+            }
+        )
+
+    counted = blocks.mapInArrow(count, "range long, block long, anchors binary, segments binary")
+    return staged(
+        counted.groupBy("range").applyInArrow(split, "block long, range long, parts binary"), "anchors"
+    )
+
+
+def _parts(lists: pa.Table) -> np.ndarray:
+    return joined((data.as_py() for data in lists.sort_by("range")["parts"]), np.int64)
+
+
+def _repeats(blocks: DataFrame, groups: DataFrame, length: int) -> DataFrame:
+    """Strings that an earlier document has: block, number of the segment, offset, count, first.
+
+    `first` is the smallest id of a document with the strings.
+    """
+
+    def cut(block: pa.Table, lists: pa.Table) -> pa.Table:
+        rows = _opened(block["rows"][0])
+        segments, group, number, row, _ = _shared_segments(rows, _parts(lists), length)
+        ids = rows["id"].fill_null(0).to_numpy()[row]
+        low = np.full(len(segments), np.iinfo(np.int64).max)
+        high = np.full(len(segments), np.iinfo(np.int64).min)
+        np.minimum.at(low, number, ids)
+        np.maximum.at(high, number, ids)
+        return pa.table(
+            {
+                "group": pa.array(group.astype(np.int64)),
+                "segment": pa.array(segments, pa.binary()),
+                "low": pa.array(low),
+                "high": pa.array(high),
+                "block": pa.array(np.full(len(segments), block["block"][0].as_py(), np.int64)),
+                "number": pa.array(np.arange(len(segments))),
+            }
+        )
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def flush() -> pa.RecordBatch:
-            rows = []
-            if held:
-                owners = np.array([row[2] for row in held])
-                for (_, segment, _), first in zip(
-                    held, _first_documents([row[1] for row in held], owners, length)
-                ):
-                    for start, end in zip(*_runs(first)):
-                        rows.append((segment, int(start), int(end - start), int(first[start])))
-            columns = list(zip(*rows)) or [[]] * 4
-            held.clear()
+        def found() -> pa.RecordBatch:
+            owners = [min(low for low, *_ in places) for places in text.values()]
+            firsts = _first_documents(list(text), np.array(owners), length) if text else []
+            runs = [
+                [(int(s), int(e - s), int(first[s])) for s, e in zip(*_runs(first))] for first in firsts
+            ]
+            # Nothing to compare with: all strings first occur together.
+            runs += [
+                [(0, len(segment) - length + 1, min(low for low, *_ in places))]
+                for segment, places in alone.items()
+            ]
+            rows = [
+                (block, number, *run)
+                for places, own in zip(chain(text.values(), alone.values()), runs)
+                for run in own
+                for _, high, block, number in places
+                if run[2] < high
+            ]
+            text.clear()
+            alone.clear()
             return pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.binary(), pa.int64(), pa.int64(), pa.int64()))],
-                names=["segment", "offset", "count", "first"],
+                [pa.array(c, pa.int64()) for c in list(zip(*rows)) or [[]] * 5],
+                names=["block", "number", "offset", "count", "first"],
             )
 
-        held: list[tuple[int, bytes, int]] = []
-        size = 0
-        for batch in batches:
-            for row in zip(*(batch.column(name).to_pylist() for name in ("anchor", "segment", "id"))):
-                # Segments of one anchor stay together.
-                if size >= _SEARCH_BYTES and row[0] != held[-1][0]:
-                    yield flush()
-                    size = 0
-                held.append(row)
-                size += len(row[1])
-        yield flush()
-
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                rows = batch.slice(start, 1000)
-                texts = [np.frombuffer(s.as_py(), np.uint8) for s in rows.column("segment")]
-                counts = [len(t) - length + 1 for t in texts]
-                own = pa.array(np.repeat(np.arange(len(texts)), counts))
-                hashes = [np.concatenate([_hashes(t, length, salt) for t in texts]) for salt in (1, 1000)]
-                yield pa.RecordBatch.from_pydict(
-                    {name: rows.column(name).take(own) for name in ("digest", "check", "id", "last")}
-                    | {"offset": pa.array(np.concatenate([np.arange(c) for c in counts]))}
-                    | {name: pa.array(h.astype(np.int64)) for name, h in zip(("one", "two"), hashes)}
-                )
-
-    found = (
-        docs.mapInArrow(anchors, "id long, anchors array<long>")
-        .select("id", F.explode("anchors").alias("anchor"))
-        .where("id is not null and anchor is not null")
-        .repartition("anchor")
-    )
-    shared = found.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-    shared = (
-        found.join(shared.where("low != high").select("anchor"), "anchor")
-        .groupBy("id")
-        .agg(F.collect_set("anchor").alias("shared"))
-    )
-    segments = staged(
-        docs.join(shared, "id")
-        .select("id", "text", "shared")
-        .mapInArrow(cut, "anchor long, segment binary, id long, start long"),
-        "segments",
-    )
-    del found, shared
-    free_shuffles(docs.sparkSession)
-    large = staged(
-        segments.groupBy("anchor")
-        .agg(F.sum(F.length("segment")).alias("size"))
-        .where(F.col("size") > _SEARCH_BYTES)
-        .select("anchor", F.lit(True).alias("large")),
-        "large",
-    )
-    # Copies of a segment count once, before anything moves.
-    distinct = (
-        segments.groupBy("anchor", "segment")
-        .agg(F.min("id").alias("id"), F.max("id").alias("last"))
-        .join(F.broadcast(large), "anchor", "left")
-        .withColumn("large", F.coalesce("large", F.lit(False)))
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        text, alone, size = {}, {}, 0
+        for _, same in groupby(rows, itemgetter(0)):
+            group = {}
+            for _, segment, *place in same:
+                group.setdefault(segment, []).append(place)
+            (text if len(group) > 1 else alone).update(group)
+            size += sum(map(len, group))
+            if size >= _SEARCH_BYTES:
+                yield found()
+                size = 0
+        yield found()
+
+    return staged(
+        blocks.groupBy("block")
+        .cogroup(groups.groupBy("block"))
+        .applyInArrow(cut, "group long, segment binary, low long, high long, block long, number long")
+        .repartition("group")
+        .sortWithinPartitions("group")
+        .mapInArrow(search, "block long, number long, offset long, count long, first long"),
+        "repeats",
     )
-    beside = Window.partitionBy("anchor", F.when(F.col("large"), F.xxhash64("segment")))
-    alone = ~F.col("large") & (F.count("*").over(beside) == 1)
-    distinct = staged(distinct.withColumn("alone", alone), "distinct")
-    searched = (
-        distinct.where("not alone and not large")
-        .select("anchor", "segment", "id")
-        .repartition("anchor")
-        .sortWithinPartitions("anchor")
-        .mapInArrow(search, "segment binary, offset long, count long, first long")
-    )
-    # A segment without another beside it is one interval: all its strings first occur together.
-    whole = distinct.where("alone and id != last").select(
-        "segment",
-        F.lit(0).cast("long").alias("offset"),
-        (F.length("segment") - (length - 1)).cast("long").alias("count"),
-        F.col("id").alias("first"),
-    )
-    digest = F.xxhash64("segment").alias("digest"), F.xxhash64(F.lit(1), "segment").alias("check")
-    spread = distinct.where("large").select(*digest, "segment", "id", "last").mapInArrow(
-        strings, "digest long, check long, id long, last long, offset long, one long, two long"
-    )
-    common = staged(
-        spread.groupBy("one", "two")
-        .agg(F.min("id").alias("first"), F.max("last").alias("last"))
-        .where("first != last")
-        .drop("last"),
-        "strings",
-    )
-    single = spread.join(common, ["one", "two"]).select(
-        "digest", "check", "offset", F.lit(1).cast("long").alias("count"), "first"
-    )
-    firsts = searched.unionAll(whole).select(*digest, "offset", "count", "first").unionAll(single)
-    spans = staged(
-        segments.select(*digest, "id", "start")
-        .join(firsts, ["digest", "check"])
-        .where("first < id")
-        .select("id", (F.col("start") + F.col("offset")).alias("start"), "count"),
-        "spans",
-    )
-    drop_staged(segments, distinct, large, common)
-    del segments, distinct, large, common, searched, whole, spread, single, firsts, alone, beside
-    free_shuffles(docs.sparkSession)
-    return spans
 
 
-def _without(text: bytes, starts: list[int], counts: list[int], length: int) -> tuple[list, bytes, str]:
+def _without(
+    text: bytes, starts: np.ndarray, counts: np.ndarray, length: int
+) -> tuple[list, bytes, str]:
     """Maximal removed runs, the other bytes, and the rest as text that keeps whole characters."""
     change = np.zeros(len(text) + 1, np.int64)
-    np.add.at(change, np.array(starts, np.int64), 1)
-    np.add.at(change, np.array(starts, np.int64) + np.array(counts, np.int64) + length - 1, -1)
+    np.add.at(change, starts, 1)
+    np.add.at(change, starts + counts + length - 1, -1)
     gone = np.cumsum(change[:-1]) > 0
     edges = np.flatnonzero(np.diff(np.r_[False, gone, False]))
     runs = list(zip(edges[::2].tolist(), edges[1::2].tolist()))
@@ -323,36 +399,52 @@ def remove_repeats(
     plain = docs.select(
         F.col("doc_id").cast("long").alias("id"),
         F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"),
-        *carried,
-    )
-    spans = repeated_spans(plain.select("id", "text"), length).groupBy("id").agg(
-        F.collect_list("start").alias("starts"), F.collect_list("count").alias("counts")
+        *[F.col(name).alias(f"carried_{i}") for i, name in enumerate(carried)],
     )
     layout = StructType()
     for name in ("doc_id", "n_bytes", "n_removed", "n_spans"):
         layout.add(name, "long")
     for name in ["kept_sha256"] + ["text"] * with_text:
         layout.add(name, "string")
-    names = list(layout.names)
+    own = len(layout)
     for name in carried:
         layout.add(docs.schema[name])
-
-    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for number, text, starts, counts in zip(*(c.to_pylist() for c in batch.columns[:4])):
-                runs, kept, rest = _without(text, starts or [], counts or [], length)
-                digest = hashlib.sha256(kept).hexdigest()
-                rows.append((number, len(text), len(text) - len(kept), len(runs), digest, rest))
-            kinds = [pa.int64()] * 4 + [pa.string()] * 2
-            values = list(zip(*rows)) or [[]] * 6
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(v, k) for _, v, k in zip(names, values, kinds)] + batch.columns[4:],
-                names=names + list(carried),
-            )
-
-    return (
-        plain.join(spans, "id", "left")
-        .select("id", "text", "starts", "counts", *carried)
-        .mapInArrow(remove, layout)
-    )
+    names = layout.names
+
+    def remove(block: pa.Table, lists: pa.Table) -> pa.Table:
+        docs = _opened(block["rows"][0])
+        counted = lists["parts"].is_valid()
+        _, _, number, row, start = _shared_segments(docs, _parts(lists.filter(counted)), length)
+        found = lists.filter(pc.invert(counted))
+        segment, offset, count, first = (
+            found[name].to_numpy() for name in ("number", "offset", "count", "first")
+        )
+        # Every place of each segment that has repeated strings.
+        order = np.argsort(number, kind="stable")
+        begin, end = (np.searchsorted(number[order], segment, side) for side in ("left", "right"))
+        times = end - begin
+        place = order[np.repeat(begin - np.cumsum(times) + times, times) + np.arange(times.sum())]
+        row, start = row[place], start[place] + np.repeat(offset, times)
+        later = np.repeat(first, times) < docs["id"].fill_null(0).to_numpy()[row]
+        row, start, count = row[later], start[later], np.repeat(count, times)[later]
+        order = np.argsort(row, kind="stable")
+        edges = np.searchsorted(row[order], np.arange(docs.num_rows + 1))
+        rows = []
+        for i, text in enumerate(docs["text"]):
+            text, own_spans = text.as_py(), order[edges[i] : edges[i + 1]]
+            runs, kept, rest = _without(text, start[own_spans], count[own_spans], length)
+            digest = hashlib.sha256(kept).hexdigest()
+            rows.append((len(text), len(text) - len(kept), len(runs), digest, rest))
+        kinds = [pa.int64()] * 3 + [pa.string()] * 2
+        values = [pa.array(v, k) for v, k in zip(zip(*rows), kinds)]
+        return pa.Table.from_arrays([docs["id"], *values][:own] + docs.columns[2:], names=names)
+
+    spark = docs.sparkSession
+    blocks = _blocks(plain)
+    size = blocks.agg(F.sum("size")).first()[0] or 0
+    groups = _groups(blocks, length, size // _RANGE_BYTES + 1)
+    free_shuffles(spark)
+    repeats = _repeats(blocks, groups, length)
+    free_shuffles(spark)
+    lists = groups.unionByName(repeats, allowMissingColumns=True)
+    return blocks.groupBy("block").cogroup(lists.groupBy("block")).applyInArrow(remove, layout)

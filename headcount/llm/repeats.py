@@ -38,7 +38,7 @@ from headcount.llm.tables import free_shuffles, staged
 _SEARCH_BYTES = 1 << 20
 
 #: Bytes of text in a block, and for each range of anchors.
-_BLOCK_BYTES, _RANGE_BYTES = 1 << 23, 1 << 26
+_BLOCK_BYTES, _RANGE_BYTES = 1 << 23, 1 << 25
 
 
 def _hashes(text: np.ndarray, length: int, salt: int = 1) -> np.ndarray:
@@ -184,23 +184,39 @@ def _shared_segments(block: pa.Table, parts: np.ndarray, length: int) -> tuple[n
     _, first = np.unique(number, return_index=True)
     segments, parts = list(numbers), parts[first]
     salts = [xxhash.xxh3_64_intdigest(s) % p if p > 1 else 0 for s, p in zip(segments, parts.tolist())]
-    group = anchor[first] + np.array(salts, np.uint64)
+    group = mixed(anchor[first] + np.array(salts, np.uint64))
     return segments, group, number, row, start
 
 
+def _closed(rows: pa.Table) -> bytes:
+    """Rows as compressed Arrow data."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_table(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def _opened(rows: pa.Scalar) -> pa.Table:
+    return pa.ipc.open_stream(rows.as_buffer()).read_all()
+
+
+def _ranges(values: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which of `ranges` equal ranges of hashes occur in sorted `values`, with their start and end."""
+    owner = values // np.uint64(2**64 // ranges + 1) if ranges > 1 else np.zeros_like(values)
+    starts, ends = _runs(owner)
+    return owner[starts].astype(np.int64), starts, ends
+
+
 def _blocks(docs: DataFrame) -> DataFrame:
     """Many documents in one row, as compressed Arrow data, with their size and a number."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def block() -> pa.RecordBatch:
-            sink = pa.BufferOutputStream()
-            options = pa.ipc.IpcWriteOptions(compression="zstd")
-            with pa.ipc.new_stream(sink, held[0].schema, options=options) as stream:
-                for rows in held:
-                    stream.write_batch(rows)
-            data = pa.array([sink.getvalue().to_pybytes()], pa.binary())
-            size = sum(pc.sum(pc.binary_length(rows.column("text"))).as_py() for rows in held)
-            return pa.RecordBatch.from_pydict({"rows": data, "size": pa.array([size], pa.int64())})
+            rows = pa.Table.from_batches(held)
+            size = pc.sum(pc.binary_length(rows["text"])).as_py()
+            return pa.RecordBatch.from_pydict(
+                {"rows": pa.array([_closed(rows)], pa.binary()), "size": pa.array([size], pa.int64())}
+            )
 
         held, size, current = [], 0, 0
         for batch in batches:
@@ -219,18 +235,12 @@ def _blocks(docs: DataFrame) -> DataFrame:
     return staged(packed, "blocks")
 
 
-def _opened(rows: pa.Scalar) -> pa.Table:
-    return pa.ipc.open_stream(rows.as_buffer()).read_all()
-
-
 def _groups(blocks: DataFrame, length: int, ranges: int) -> DataFrame:
     """For each block and range of anchors, the number of groups of each anchor: block, range, parts.
 
     An anchor that only one document has gets 0. One whose segments fit into a text to be searched
     gets 1, others as many as it takes.
     """
-    width = np.uint64(2**64 // ranges + 1) if ranges > 1 else None
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, rows in zip(batch.column("block"), batch.column("rows")):
@@ -241,11 +251,10 @@ def _groups(blocks: DataFrame, length: int, ranges: int) -> DataFrame:
                 _, distinct = np.unique(content, return_index=True)
                 segments = np.bincount(place[distinct], minlength=len(anchors))
                 segments = (2 * segments + (row[first] != last)).astype(np.uint32)
-                owner = anchors // width if width else np.zeros_like(anchors)
-                starts, ends = _runs(owner)
+                owner, starts, ends = _ranges(anchors, ranges)
                 yield pa.RecordBatch.from_pydict(
                     {
-                        "range": pa.array(owner[starts].astype(np.int64)),
+                        "range": pa.array(owner),
                         "block": pa.array([number.as_py()] * len(starts), pa.int64()),
                         "anchors": pa.array([packed(anchors[s:e]) for s, e in zip(starts, ends)], pa.binary()),
                         "segments": pa.array([packed(segments[s:e]) for s, e in zip(starts, ends)], pa.binary()),
@@ -279,7 +288,7 @@ def _parts(lists: pa.Table) -> np.ndarray:
     return joined((data.as_py() for data in lists.sort_by("range")["parts"]), np.int64)
 
 
-def _repeats(blocks: DataFrame, groups: DataFrame, length: int) -> DataFrame:
+def _repeats(blocks: DataFrame, groups: DataFrame, length: int, ranges: int) -> DataFrame:
     """Strings that an earlier document has: block, number of the segment, offset, count, first.
 
     `first` is the smallest id of a document with the strings.
@@ -293,18 +302,22 @@ def _repeats(blocks: DataFrame, groups: DataFrame, length: int) -> DataFrame:
         high = np.full(len(segments), np.iinfo(np.int64).min)
         np.minimum.at(low, number, ids)
         np.maximum.at(high, number, ids)
-        return pa.table(
+        order = np.argsort(group)
+        found = pa.table(
             {
-                "group": pa.array(group.astype(np.int64)),
+                "group": pa.array(group),
                 "segment": pa.array(segments, pa.binary()),
                 "low": pa.array(low),
                 "high": pa.array(high),
                 "block": pa.array(np.full(len(segments), block["block"][0].as_py(), np.int64)),
                 "number": pa.array(np.arange(len(segments))),
             }
-        )
+        ).take(order)
+        owner, starts, ends = _ranges(group[order], ranges)
+        lists = [_closed(found.slice(s, e - s)) for s, e in zip(starts, ends)]
+        return pa.table({"range": pa.array(owner), "segments": pa.array(lists, pa.binary())})
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(lists: pa.Table) -> pa.Table:
         def found() -> pa.RecordBatch:
             owners = [min(low for low, *_ in places) for places in text.values()]
             firsts = _first_documents(list(text), np.array(owners), length) if text else []
@@ -330,8 +343,13 @@ def _repeats(blocks: DataFrame, groups: DataFrame, length: int) -> DataFrame:
                 names=["block", "number", "offset", "count", "first"],
             )
 
-        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-        text, alone, size = {}, {}, 0
+        segments = pa.concat_tables(map(_opened, lists["segments"])).sort_by("group")
+        rows = (
+            row
+            for batch in segments.to_batches(max_chunksize=10_000)
+            for row in zip(*(c.to_pylist() for c in batch.columns))
+        )
+        text, alone, size, results = {}, {}, 0, []
         for _, same in groupby(rows, itemgetter(0)):
             group = {}
             for _, segment, *place in same:
@@ -339,17 +357,16 @@ def _repeats(blocks: DataFrame, groups: DataFrame, length: int) -> DataFrame:
             (text if len(group) > 1 else alone).update(group)
             size += sum(map(len, group))
             if size >= _SEARCH_BYTES:
-                yield found()
+                results.append(found())
                 size = 0
-        yield found()
+        return pa.Table.from_batches([*results, found()])
 
     return staged(
         blocks.groupBy("block")
         .cogroup(groups.groupBy("block"))
-        .applyInArrow(cut, "group long, segment binary, low long, high long, block long, number long")
-        .repartition("group")
-        .sortWithinPartitions("group")
-        .mapInArrow(search, "block long, number long, offset long, count long, first long"),
+        .applyInArrow(cut, "range long, segments binary")
+        .groupBy("range")
+        .applyInArrow(search, "block long, number long, offset long, count long, first long"),
         "repeats",
     )
 
@@ -442,9 +459,10 @@ def remove_repeats(
     spark = docs.sparkSession
     blocks = _blocks(plain)
     size = blocks.agg(F.sum("size")).first()[0] or 0
-    groups = _groups(blocks, length, size // _RANGE_BYTES + 1)
+    ranges = size // _RANGE_BYTES + 1
+    groups = _groups(blocks, length, ranges)
     free_shuffles(spark)
-    repeats = _repeats(blocks, groups, length)
+    repeats = _repeats(blocks, groups, length, ranges)
     free_shuffles(spark)
     lists = groups.unionByName(repeats, allowMissingColumns=True)
     return blocks.groupBy("block").cogroup(lists.groupBy("block")).applyInArrow(remove, layout)

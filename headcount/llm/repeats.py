@@ -148,7 +148,8 @@ def _segments(text: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
 
 def _block_segments(block: pa.Table, length: int) -> tuple[np.ndarray, ...]:
     """Segments of all documents of a block that have an id: row, anchor, start, end, hash."""
-    found = [(np.empty(0, np.int64), np.empty(0, np.uint64), *[np.empty(0, np.int64)] * 2, np.empty(0, np.uint64))]
+    kinds = np.int64, np.uint64, np.int64, np.int64, np.uint64
+    found = [tuple(np.empty(0, kind) for kind in kinds)]
     for row, (number, text) in enumerate(zip(block["id"], block["text"])):
         text = np.frombuffer(text.as_py(), np.uint8)
         if number.is_valid and len(text) >= length:
@@ -231,8 +232,8 @@ def _blocks(docs: DataFrame) -> DataFrame:
         if held:
             yield block()
 
-    packed = docs.mapInArrow(pack, "rows binary, size long").withColumn("block", F.monotonically_increasing_id())
-    return staged(packed, "blocks")
+    blocks = docs.mapInArrow(pack, "rows binary, size long")
+    return staged(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
 
 
 def _groups(blocks: DataFrame, length: int, ranges: int) -> DataFrame:
@@ -252,12 +253,16 @@ def _groups(blocks: DataFrame, length: int, ranges: int) -> DataFrame:
                 segments = np.bincount(place[distinct], minlength=len(anchors))
                 segments = (2 * segments + (row[first] != last)).astype(np.uint32)
                 owner, starts, ends = _ranges(anchors, ranges)
+                lists = [
+                    pa.array([packed(values[s:e]) for s, e in zip(starts, ends)], pa.binary())
+                    for values in (anchors, segments)
+                ]
                 yield pa.RecordBatch.from_pydict(
                     {
                         "range": pa.array(owner),
                         "block": pa.array([number.as_py()] * len(starts), pa.int64()),
-                        "anchors": pa.array([packed(anchors[s:e]) for s, e in zip(starts, ends)], pa.binary()),
-                        "segments": pa.array([packed(segments[s:e]) for s, e in zip(starts, ends)], pa.binary()),
+                        "anchors": lists[0],
+                        "segments": lists[1],
                     }
                 )
 

@@ -2,10 +2,11 @@
 
 Every string of `length` bytes contains one n-gram whose hash is the smallest in it, its anchor.
 Equal strings have equal anchors, so texts are cut into segments by anchor and only segments whose
-anchor occurs in several documents are compared. Segments with the same anchor are joined into
-one text. Its Burrows-Wheeler transform is searched breadth first: intervals of suffixes that
-share a prefix are extended backwards by one byte at a time, which finds common prefixes by
-increasing length, and the search stops at `length`. What still shares an interval then is equal.
+anchor occurs in several documents are compared. Their strings that may have an equal one, as their
+hashes are equal, are joined into one text. Its Burrows-Wheeler transform is searched breadth first:
+intervals of suffixes that share a prefix are extended backwards by one byte at a time, which finds
+common prefixes by increasing length, and the search stops at `length`. What still shares an
+interval then is equal.
 
 A line that very many documents have, each between other words, gives its anchors more segments
 than fit into one text. Their strings are dealt to several texts by a hash, which equal strings
@@ -19,8 +20,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator, Sequence
-from itertools import chain, groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -37,28 +36,29 @@ from headcount.llm.tables import free_shuffles, staged
 #: Bytes of segments from which a text is searched. Anchors with more are split.
 _SEARCH_BYTES = 1 << 20
 
+#: Any large odd number, to mix hashes with.
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
 #: Bytes of text in a block, and for each range of anchors.
 _BLOCK_BYTES, _RANGE_BYTES = 1 << 23, 1 << 25
 
 
-def _hashes(text: np.ndarray, length: int, salt: int = 1) -> np.ndarray:
-    """Hash of each string of `length` bytes; those of 1, 2, 4, ... bytes give any length."""
-    hashes, width = mixed(text.astype(np.uint64) + np.uint64(salt)), 1
-    while width < length:
-        step = min(width, length - width)
-        hashes = mixed(hashes[:-step] * np.uint64(3) + hashes[step:])
-        width += step
-    return hashes
+def _hashes(text: np.ndarray, length: int) -> np.ndarray:
+    """Hash of each string of `length` bytes, from the words of eight bytes that cover it."""
+    count = max(len(text) - length + 1, 0)
+    words = np.ndarray(len(text), "<u8", text.tobytes() + bytes(8), strides=(1,))
+    if length < 8:
+        return mixed(words[:count] & np.uint64(256**length - 1))
+    hashes = words[:count]
+    for at in range(8, length, 8):
+        at = min(at, length - 8)
+        hashes = (hashes ^ (hashes >> np.uint64(29))) * _FACTOR + words[at : at + count]
+    return mixed(hashes)
 
 
-def _anchors(text: np.ndarray, length: int) -> np.ndarray:
-    """Hash of the anchor of each string of `length` bytes."""
-    if len(text) < length:
-        return np.empty(0, np.uint64)
-    gram = max(1, length // 3)
-    hashes = _hashes(text, gram)
-    # Minima over 1, 2, 4, ... hashes give those over any window.
-    window, width = length - gram + 1, 1
+def _least(hashes: np.ndarray, window: int) -> np.ndarray:
+    """Minimum of each `window` hashes in a row; those of 1, 2, 4, ... hashes give any window."""
+    width = 1
     while width < window:
         step = min(width, window - width)
         hashes = np.minimum(hashes[:-step], hashes[step:])
@@ -114,19 +114,34 @@ def equal_strings(text: np.ndarray, length: int) -> np.ndarray:
     return found[:-1]
 
 
-def _first_documents(segments: list[bytes], owners: np.ndarray, length: int) -> list[np.ndarray]:
-    """For each string of each segment, the smallest owner of an equal one."""
+def _first_documents(segments: list[bytes], owners: np.ndarray, length: int) -> np.ndarray:
+    """For each string of all segments, one after the other, the smallest owner of an equal one."""
     sizes = np.array([len(s) for s in segments])
-    joined = np.frombuffer(b"\0".join(segments) + b"\0", np.uint8).astype(np.int64) + 1
-    starts = np.cumsum(sizes + 1) - sizes - 1
-    joined[starts + sizes] = 0
     counts = sizes - length + 1
-    numbers = equal_strings(joined, length)
-    places = np.concatenate([np.arange(s, s + c) for s, c in zip(starts, counts)])
-    numbers = numbers[places]
-    first = np.full(len(joined), np.iinfo(np.int64).max)
-    np.minimum.at(first, numbers, np.repeat(owners, counts))
-    return np.split(first[numbers], np.cumsum(counts)[:-1])
+    text = np.frombuffer(b"".join(segments), np.uint8)
+    places = np.arange(counts.sum()) + np.repeat(np.cumsum(sizes) - sizes - np.cumsum(counts) + counts, counts)
+    first = np.repeat(owners, counts)
+    # Strings whose hash occurs once have no equal one. The others are searched.
+    hashes = _hashes(text, length)[places]
+    order = np.argsort(hashes)
+    same = np.flatnonzero(np.diff(hashes[order]) == 0)
+    again = np.zeros(len(places), bool)
+    again[order[same]] = again[order[same + 1]] = True
+    again = np.flatnonzero(again)
+    if not len(again):
+        return first
+    starts, ends = _runs(places[again] - np.arange(len(again)))
+    sizes = ends - starts + length  # with a mark behind each run of strings
+    begins = np.cumsum(sizes) - sizes
+    symbols = np.arange(sizes.sum()) + np.repeat(places[again[starts]] - begins, sizes)
+    symbols = text[np.minimum(symbols, len(text) - 1)].astype(np.int64) + 1
+    symbols[begins + sizes - 1] = 0
+    inside = np.arange(len(again)) + np.repeat(begins - starts, ends - starts)
+    numbers = equal_strings(symbols, length)[inside]
+    lowest = np.full(len(symbols), np.iinfo(np.int64).max)
+    np.minimum.at(lowest, numbers, first[again])
+    first[again] = lowest[numbers]
+    return first
 
 
 def _segments(text: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -134,13 +149,14 @@ def _segments(text: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
 
     Also gives a hash of each segment's bytes. None has more than `length` starts.
     """
-    found = _anchors(text, length)
+    gram = max(1, length // 2)
+    hashes = _hashes(text, gram)
+    found = _least(hashes, length - gram + 1)
     starts, ends = _runs(found)
     if len(starts) and (ends - starts).max() > length:
         starts = np.flatnonzero((np.arange(len(found)) - np.repeat(starts, ends - starts)) % length == 0)
         ends = np.r_[starts[1:], len(found)]
-    gram = max(1, length // 3)
-    hashes, content = _hashes(text, gram), (ends - starts).astype(np.uint64)
+    content = (ends - starts).astype(np.uint64)
     for step in range(0, 2 * length, gram):
         content = mixed(content * np.uint64(3) + hashes[np.minimum(starts + step, ends + length - 1 - gram)])
     return mixed(found[starts]), starts, ends, content
@@ -189,6 +205,14 @@ def _shared_segments(block: pa.Table, parts: np.ndarray, length: int) -> tuple[n
     return segments, group, number, row, start
 
 
+def _places(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places in `ordered` of each wanted number: which of the wanted ones, and the place."""
+    begin, end = (np.searchsorted(ordered, wanted, side) for side in ("left", "right"))
+    times = end - begin
+    place = np.repeat(begin - np.cumsum(times) + times, times) + np.arange(times.sum())
+    return np.repeat(np.arange(len(wanted)), times), place
+
+
 def _closed(rows: pa.Table) -> bytes:
     """Rows as compressed Arrow data."""
     sink = pa.BufferOutputStream()
@@ -294,9 +318,10 @@ def _parts(lists: pa.Table) -> np.ndarray:
 
 
 def _repeats(blocks: DataFrame, groups: DataFrame, length: int, ranges: int) -> DataFrame:
-    """Strings that an earlier document has: block, number of the segment, offset, count, first.
+    """For each block, runs of strings that an earlier document has: block, found.
 
-    `first` is the smallest id of a document with the strings.
+    `found` holds for each run the number of the segment, its offset there, the count of strings and
+    the smallest id of a document with them.
     """
 
     def cut(block: pa.Table, lists: pa.Table) -> pa.Table:
@@ -323,55 +348,59 @@ def _repeats(blocks: DataFrame, groups: DataFrame, length: int, ranges: int) ->
         return pa.table({"range": pa.array(owner), "segments": pa.array(lists, pa.binary())})
 
     def search(lists: pa.Table) -> pa.Table:
-        def found() -> pa.RecordBatch:
-            owners = [min(low for low, *_ in places) for places in text.values()]
-            firsts = _first_documents(list(text), np.array(owners), length) if text else []
-            runs = [
-                [(int(s), int(e - s), int(first[s])) for s, e in zip(*_runs(first))] for first in firsts
-            ]
-            # Nothing to compare with: all strings first occur together.
-            runs += [
-                [(0, len(segment) - length + 1, min(low for low, *_ in places))]
-                for segment, places in alone.items()
-            ]
-            rows = [
-                (block, number, *run)
-                for places, own in zip(chain(text.values(), alone.values()), runs)
-                for run in own
-                for _, high, block, number in places
-                if run[2] < high
-            ]
-            text.clear()
-            alone.clear()
-            return pa.RecordBatch.from_arrays(
-                [pa.array(c, pa.int64()) for c in list(zip(*rows)) or [[]] * 5],
-                names=["block", "number", "offset", "count", "first"],
-            )
-
-        segments = pa.concat_tables(map(_opened, lists["segments"])).sort_by("group")
-        rows = (
-            row
-            for batch in segments.to_batches(max_chunksize=10_000)
-            for row in zip(*(c.to_pylist() for c in batch.columns))
+        rows = pa.concat_tables(map(_opened, lists["segments"])).combine_chunks()
+        group, low, high, block, own = (
+            rows[name].to_numpy() for name in ("group", "low", "high", "block", "number")
+        )
+        coded = rows["segment"].combine_chunks().dictionary_encode()
+        number, segments = coded.indices.to_numpy(), coded.dictionary
+        del rows, coded
+        counts = pc.binary_length(segments).to_numpy().astype(np.int64) - length + 1
+        owner = np.full(len(segments), np.iinfo(np.int64).max)
+        np.minimum.at(owner, number, low)
+        group = group[np.unique(number, return_index=True)[1]]
+        order = np.argsort(group, kind="stable")
+        starts, ends = _runs(group[order])
+        # A segment alone in its group has nothing to compare with: all its strings first occur together.
+        lone = order[starts[ends - starts == 1]]
+        found = [(lone, np.zeros(len(lone), np.int64), counts[lone], owner[lone])]
+        starts, ends = starts[ends - starts > 1], ends[ends - starts > 1]
+        sizes = np.r_[0, np.cumsum(counts[order] + length - 1)]
+        while len(starts):
+            last = np.searchsorted(sizes[ends] - sizes[starts[0]], _SEARCH_BYTES)
+            text = np.concatenate([order[s:e] for s, e in zip(starts[: last + 1], ends[: last + 1])])
+            first = _first_documents(segments.take(pa.array(text)).to_pylist(), owner[text], length)
+            begins = np.cumsum(counts[text]) - counts[text]
+            edge = np.r_[True, first[1:] != first[:-1]]
+            edge[begins] = True
+            edge = np.flatnonzero(edge)
+            at = np.searchsorted(begins, edge, "right") - 1
+            found.append((text[at], edge - begins[at], np.diff(np.r_[edge, len(first)]), first[edge]))
+            starts, ends = starts[last + 1 :], ends[last + 1 :]
+        segment, offset, count, first = map(np.concatenate, zip(*found))
+        # Each run of strings goes to all blocks with its segment where a later document has it.
+        order = np.argsort(number, kind="stable")
+        run, place = _places(number[order], segment)
+        place = order[place]
+        later = first[run] < high[place]
+        run, place = run[later], place[later]
+        order = np.argsort(block[place], kind="stable")
+        run, place = run[order], place[order]
+        rows = np.column_stack([own[place], offset[run], count[run], first[run]])
+        starts, ends = _runs(block[place])
+        return pa.table(
+            {
+                "block": pa.array(block[place[starts]]),
+                "found": pa.array([packed(rows[s:e].ravel()) for s, e in zip(starts, ends)], pa.binary()),
+            }
         )
-        text, alone, size, results = {}, {}, 0, []
-        for _, same in groupby(rows, itemgetter(0)):
-            group = {}
-            for _, segment, *place in same:
-                group.setdefault(segment, []).append(place)
-            (text if len(group) > 1 else alone).update(group)
-            size += sum(map(len, group))
-            if size >= _SEARCH_BYTES:
-                results.append(found())
-                size = 0
-        return pa.Table.from_batches([*results, found()])
 
     return staged(
         blocks.groupBy("block")
         .cogroup(groups.groupBy("block"))
         .applyInArrow(cut, "range long, segments binary")
         .groupBy("range")
-        .applyInArrow(search, "block long, number long, offset long, count long, first long"),
+        .applyInArrow(search, "block long, found binary"),
         "repeats",
     )
 
@@ -437,18 +466,14 @@ def remove_repeats(
         docs = _opened(block["rows"][0])
         counted = lists["parts"].is_valid()
         _, _, number, row, start = _shared_segments(docs, _parts(lists.filter(counted)), length)
-        found = lists.filter(pc.invert(counted))
-        segment, offset, count, first = (
-            found[name].to_numpy() for name in ("number", "offset", "count", "first")
-        )
+        found = (data.as_py() for data in lists.filter(pc.invert(counted))["found"])
+        segment, offset, count, first = joined(found, np.int64).reshape(-1, 4).T
         # Every place of each segment that has repeated strings.
         order = np.argsort(number, kind="stable")
-        begin, end = (np.searchsorted(number[order], segment, side) for side in ("left", "right"))
-        times = end - begin
-        place = order[np.repeat(begin - np.cumsum(times) + times, times) + np.arange(times.sum())]
-        row, start = row[place], start[place] + np.repeat(offset, times)
-        later = np.repeat(first, times) < docs["id"].fill_null(0).to_numpy()[row]
-        row, start, count = row[later], start[later], np.repeat(count, times)[later]
+        run, place = _places(number[order], segment)
+        row, start = row[order[place]], start[order[place]] + offset[run]
+        later = first[run] < docs["id"].fill_null(0).to_numpy()[row]
+        row, start, count = row[later], start[later], count[run][later]
         order = np.argsort(row, kind="stable")
         edges = np.searchsorted(row[order], np.arange(docs.num_rows + 1))
         rows = []

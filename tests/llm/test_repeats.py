@@ -82,3 +82,13 @@ def test_equal_strings():
     numbers = equal_strings(text, 7)
     strings = [tuple(text[i : i + 7]) for i in range(2994)]
     assert len(set(zip(strings, numbers))) == len(set(strings)) == len(set(numbers[:2994]))
+
+
+def test_only_strings_that_may_repeat_are_searched(monkeypatch):
+    rng, searched, search = random.Random(5), [], repeats.equal_strings
+    monkeypatch.setattr(repeats, "equal_strings", lambda text, n: searched.append(len(text)) or search(text, n))
+    segments = [bytes(rng.choices(range(256), k=90)) for _ in range(50)]
+    passage = segments[7][10:40]
+    first = repeats._first_documents([*segments, b"-" + passage], np.arange(51), 20)
+    assert first[-12:].tolist() == [50] + [7] * 11
+    assert sum(searched) == 2 * len(passage) + 2

@@ -235,3 +235,10 @@ def test_people_hired_again_are_recognised(spark):
     sure = {(i * 7, 9000 + i) for i in range(40) if i % 4 != 1}
     assert sure <= pairs and len(pairs - want) <= 1
     assert people.same_person_records(spark.createDataFrame([], schema)).collect() == []
+
+
+def test_records_to_link_are_worked_out_once(spark):
+    schema = "employee_number long, employee_name string, birth_date date, zip int, sex string, race string"
+    rows = [(i, f"Kalo{i}, Mine", dt.date(1970, 1, 1 + i), 1000, "Male", "A") for i in range(9)]
+    # Reads the kept records, not the roster again.
+    assert people.same_person_records(spark.createDataFrame(rows, schema)).inputFiles()

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from headcount import jobs
+from headcount.plans import roster
 
 BATCH_JOBS = [
     "employee_parse_audit",
@@ -109,3 +110,8 @@ def test_share_uses_a_scalar_subquery_not_a_cross_join(spark, sf001):
     text = plan(jobs.exit_reason_share(spark, sf001))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
     assert "Subquery" in text
+
+
+def test_history_moves_whole_rows_once(spark, sf001):
+    plan = roster.roster_history(jobs.raw_employees(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1

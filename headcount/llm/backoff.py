@@ -17,17 +17,20 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from headcount.llm.packing import joined, packed, unpacked
+from headcount.llm.packing import joined_counts, packed, packed_counts, unpacked
 from headcount.llm.shingles import mixed
 from headcount.llm.tables import free_shuffles, staged
 
 #: Words from which a block is full, and words of the corpus for each range of hashes.
 _BLOCK, _RANGE = 1 << 20, 1 << 20
+#: Most tasks that a step deals its blocks or ranges to; below that, each has a task to itself or nearly so.
+_TASKS = 10_000
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
@@ -70,14 +73,29 @@ def _grams(block: dict, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]
     """For each length, the words at which an n-gram of one document ends, and the n-grams' hashes."""
     words = np.frombuffer(block["vocabulary"], np.uint64)[unpacked(block["words"], np.int32)]
     sizes = np.array(block["sizes"], np.int64)
-    place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    place = np.arange(len(words), dtype=np.int32)
+    place -= np.repeat((np.cumsum(sizes) - sizes).astype(np.int32), sizes)
     hashes = np.zeros(len(words), np.uint64)
     for length in range(longest):
         hashes = mixed(np.r_[np.zeros(1, np.uint64), hashes[:-1]][: len(words)] * np.uint64(3) + words)
-        ends = np.flatnonzero(place >= length)
+        ends = np.flatnonzero(place >= length).astype(np.int32)
         yield ends, hashes[ends]
 
 
+def _ranks(hashes: np.ndarray) -> np.ndarray:
+    """The place of each hash among the sorted distinct ones.
+
+    As the inverse of np.unique, in a third of its memory.
+    """
+    order = np.argsort(hashes)
+    ordered = hashes[order]
+    new = np.r_[False, ordered[1:] != ordered[:-1]][: len(hashes)]
+    del ordered
+    ranks = np.empty(len(hashes), np.int32)
+    ranks[order] = np.cumsum(new, dtype=np.int32)
+    return ranks
+
+
 def _totals(blocks: DataFrame, length: int, ranges: int) -> DataFrame:
     """How often all blocks together have each n-gram of each block: block, length, range, totals.
 
@@ -93,54 +111,54 @@ def _totals(blocks: DataFrame, length: int, ranges: int) -> DataFrame:
                 owner = hashes // width if width else np.zeros_like(hashes)
                 starts = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]][: len(owner)])
                 ends = np.r_[starts[1:], len(owner)][: len(starts)]
-                counts = counts.astype(np.int64)
                 yield pa.RecordBatch.from_pydict(
                     {
                         "range": pa.array(owner[starts].astype(np.int64)),
                         "block": pa.array([block["block"]] * len(starts), pa.int64()),
                         "grams": pa.array([packed(hashes[s:e]) for s, e in zip(starts, ends)], pa.binary()),
-                        "counts": pa.array([packed(counts[s:e]) for s, e in zip(starts, ends)], pa.binary()),
+                        "counts": pa.array([packed_counts(counts[s:e]) for s, e in zip(starts, ends)], pa.binary()),
                     }
                 )
 
     def add(lists: pa.Table) -> pa.Table:
-        counts = [unpacked(data.as_py(), np.int64) for data in lists["counts"]]
-        hashes = joined((data.as_py() for data in lists["grams"]), np.uint64)
-        _, gram = np.unique(hashes, return_inverse=True)
-        totals = np.bincount(gram, np.concatenate(counts)).astype(np.int64)[gram]
-        own = np.split(totals, np.cumsum([len(c) for c in counts])[:-1])
+        grams = [unpacked(data.as_py(), np.uint64) for data in lists["grams"]]
+        counts = joined_counts(data.as_py() for data in lists["counts"])
+        gram = _ranks(np.concatenate(grams))
+        totals = np.bincount(gram, counts).astype(np.int64)[gram]
+        own = np.split(totals, np.cumsum([len(g) for g in grams])[:-1])
         return pa.table(
             {
                 "block": lists["block"],
                 "length": pa.array([length] * len(own), pa.int64()),
                 "range": lists["range"],
-                "totals": pa.array([packed(t) for t in own], pa.binary()),
+                "totals": pa.array([packed_counts(t) for t in own], pa.binary()),
             }
         )
 
     return (
         blocks.select("block", "sizes", "vocabulary", "words")
         .mapInArrow(count, "range long, block long, grams binary, counts binary")
+        .repartition(min(ranges, _TASKS), "range")
         .groupBy("range")
         .applyInArrow(add, "block long, length long, range long, totals binary")
     )
 
 
-def _scores(block: dict, totals: list[np.ndarray], size: int, backoff: float) -> np.ndarray:
-    """Sum of the log scores of each document's words."""
+def _scores(
+    block: dict, totals: Iterator[np.ndarray], order: int, size: int, backoff: float
+) -> np.ndarray:
+    """Sum of the log scores of each document's words. Totals come for one length after the other."""
     sizes = np.array(block["sizes"], np.int64)
-    owner = np.repeat(np.arange(len(sizes)), sizes)
+    owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
     before = score = np.zeros(0)
-    for (ends, hashes), total in zip(_grams(block, len(totals)), totals):
-        _, gram = np.unique(hashes, return_inverse=True)
+    for (ends, hashes), total in zip(_grams(block, order), totals):
         everywhere = np.zeros(len(owner), np.int64)
-        everywhere[ends] = total[gram]
+        everywhere[ends] = total[_ranks(hashes)]
         if not len(before):
             score = np.log(everywhere / max(size, 1))
         else:
-            own = mixed(hashes + owner[ends].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-            _, gram, counts = np.unique(own, return_inverse=True, return_counts=True)
-            elsewhere = everywhere[ends] - counts[gram]
+            own = _ranks(mixed(hashes + owner[ends].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
+            elsewhere = everywhere[ends] - np.bincount(own)[own]
             seen = elsewhere > 0
             score[ends[~seen]] += np.log(backoff)
             score[ends[seen]] = np.log(elsewhere[seen] / before[ends[seen] - 1])
@@ -159,20 +177,21 @@ def score_documents(docs: DataFrame, order: int = 3, backoff: float = 0.4) -> Da
     blocks = staged(_blocks(docs).withColumn("block", F.monotonically_increasing_id()), "words")
     words = F.aggregate("sizes", F.lit(0).cast("long"), lambda total, n: total + n)
     size = blocks.agg(F.sum(words)).first()[0] or 0
+    ranges = size // _RANGE + 1
     totals = []
     for length in range(1, order + 1):
-        totals.append(staged(_totals(blocks, length, size // _RANGE + 1), "totals"))
+        totals.append(staged(_totals(blocks, length, ranges), "totals"))
         free_shuffles(docs.sparkSession)
 
     def score(block: pa.Table, lists: pa.Table) -> pa.Table:
-        (row,) = block.to_pylist()
-        lists = lists.sort_by([("length", "ascending"), ("range", "ascending")]).to_pylist()
-        known = [
-            joined((part["totals"] for part in lists if part["length"] == length), np.int64)
+        (row,) = block.select(["sizes", "vocabulary", "words"]).to_pylist()
+        lists = lists.sort_by([("length", "ascending"), ("range", "ascending")])
+        known = (
+            joined_counts(data.as_py() for data in lists.filter(pc.field("length") == length)["totals"])
             for length in range(1, order + 1)
-        ]
+        )
         sizes = np.array(row["sizes"], np.int64)
-        sums = _scores(row, known, size, backoff)
+        sums = _scores(row, known, order, size, backoff)
         return pa.table(
             {
                 "doc_id": block["ids"].combine_chunks().flatten(),
@@ -182,8 +201,10 @@ def score_documents(docs: DataFrame, order: int = 3, backoff: float = 0.4) -> Da
         )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
+    tasks = min(ranges, _TASKS)
     return (
-        blocks.groupBy("block")
-        .cogroup(reduce(DataFrame.unionAll, totals).groupBy("block"))
+        blocks.repartition(tasks, "block")
+        .groupBy("block")
+        .cogroup(reduce(DataFrame.unionAll, totals).repartition(tasks, "block").groupBy("block"))
         .applyInArrow(score, f"doc_id {kind}, n_words long, log_score double")
     )

@@ -3,9 +3,12 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from headcount.llm import backoff
+from headcount.llm.packing import joined_counts, packed_counts
 
 TEXTS = [
     (1, "a b a c"), (2, "A b\tb c d"), (3, None), (4, ""), (5, "x"), (6, "a b " * 9000), (7, "é z"),
@@ -56,3 +59,18 @@ def test_scores(spark, order, monkeypatch):
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id string, text string")
     assert backoff.score_documents(docs).collect() == []
+
+
+def test_small_totals_take_one_byte_each(spark):
+    docs = spark.createDataFrame([(1, "a b a"), (2, "b c d")], "doc_id long, text string")
+    blocks = backoff._blocks(docs.coalesce(1)).withColumn("block", F.lit(0).cast("long"))
+    (row,) = backoff._totals(blocks, 1, 1).collect()
+    assert sorted(joined_counts([row["totals"]])) == [1, 1, 2, 2]
+    assert len(row["totals"]) == 1 + 4
+
+
+def test_packed_counts():
+    lists = [[], [0, 3], [255, 256, 70_000], [2**40], [2**63 - 1, 1]]
+    packed = [packed_counts(np.array(numbers, np.int64)) for numbers in lists]
+    assert joined_counts(packed).tolist() == sum(lists, [])
+    assert len(joined_counts([])) == 0

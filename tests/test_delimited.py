@@ -9,7 +9,7 @@ import pytest
 
 from headcount import jobs
 from headcount.schemas import RAW_EMPLOYEE_COLUMNS, RAW_EMPLOYEES, TYPED_EMPLOYEES
-from headcount.sources import typed
+from headcount.sources import readers, typed
 from tests.fixtures import EDGE_ROWS, edge_costs, edge_grid, raw_employee_rows
 
 # Made-up values that a careless reader of delimited text would change.
@@ -48,6 +48,22 @@ def test_report_suite_from_delimited_files(spark, tmp_path):
     assert got == sorted(jobs.report_suite(spark, str(tables)).collect())
 
 
+@pytest.mark.parametrize("odd, split", [(ODD[:1], True), (ODD, False), ([], True)])
+def test_large_files_are_split_unless_values_hold_line_breaks(spark, tmp_path, odd, split):
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    source = [(*r[:-1], r[-1].replace(microsecond=250)) for r in raw_employee_rows((EDGE_ROWS + odd) * 20)]
+    rows = spark.createDataFrame(source, RAW_EMPLOYEES).coalesce(1)
+    write(rows, tmp_path / "employees.csv", ";")
+    spark.conf.set(size, "2k")
+    try:
+        read = readers.read_employees(spark, str(tmp_path / "employees.csv"), "csv", multi_line=True)
+        assert (read.rdd.getNumPartitions() > 1) == split
+        assert sorted(map(str, read.collect())) == sorted(map(str, rows.collect()))
+    finally:
+        spark.conf.set(size, before)
+
+
 def test_stream_of_files_with_their_own_column_order(spark, tmp_path):
     rows, folder = employees(spark), tmp_path / "employees.csv"
     write(rows.limit(3), folder, ";")

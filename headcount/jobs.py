roster_history: store the first exports without a shuffle

Symptom: The first run moved every whole row twice, once to drop exact copies and once to bring an employee's rows together.
Evidence: On 1.9 million export rows it shuffled 798 MB and took 1,081 CPU seconds per GB of input; the step that dropped copies kept 1,873,973 of the 1,900,000 rows.
Fix: The first exports are stored as they arrive. The history already collapses copies per employee, so its result is the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1630 -> 1148 s, shuffle 8.00 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 2.63 -> 2.63 GB, longest task 33 -> 21 s, peak JVM execution memory of a task 805 -> 143 MB; at 6 GB of input CPU 8094 -> 5356 s, shuffle 47.23 -> 24.02 GB, spill 20.84 -> 0.00 GB, read 15.77 -> 15.75 GB, longest task 59 -> 32 s, peak JVM execution memory of a task 1208 -> 285 MB; with hot keys, at 1 GB of input CPU 1219 -> 1152 s, shuffle 7.94 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 2.63 -> 2.63 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 805 -> 143 MB.

@@ -188,15 +188,16 @@ def roster_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the exports into the version history table and return it.
 
     Export rows that are new are stored for good, so exports may arrive in separate runs and in any
-    order. A history version has the number of the last stored exports that it covers; after a stop
-    in between, the next run catches up.
+    order. The first ones are stored as they are: the history collapses copies within them, and to
+    drop copies before would move every row once more. A history version has the number of the last
+    stored exports that it covers; after a stop in between, the next run catches up.
     """
     exports = locations.output_dir(spark, data_dir, "roster", "exports")
     table = locations.output_dir(spark, data_dir, "roster", "history")
     rows = raw_employees(spark, data_dir)
     known = snapshots.read_versions(spark, exports)
     version = (snapshots.latest_version(spark, exports) or 0) + 1
-    new = rows.distinct() if known is None else rows.subtract(known)
+    new = rows if known is None else rows.subtract(known)
     snapshots.write_snapshot(new, exports, version)
     rows = snapshots.read_versions(spark, exports)
     covered = snapshots.latest_version(spark, table)

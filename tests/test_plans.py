@@ -8,6 +8,9 @@ import pytest
 
 from headcount import jobs
 from headcount.plans import roster
+from headcount.schemas import RAW_EMPLOYEES
+from headcount.sources import snapshots
+from tests.fixtures import EDGE_ROWS, raw_employee_rows
 
 BATCH_JOBS = [
     "employee_parse_audit",
@@ -115,3 +118,19 @@ def test_share_uses_a_scalar_subquery_not_a_cross_join(spark, sf001):
 def test_history_moves_whole_rows_once(spark, sf001):
     plan = roster.roster_history(jobs.raw_employees(spark, sf001))._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
+
+
+def test_first_history_run_moves_rows_once(spark, tmp_path, monkeypatch):
+    """Rows that come twice, and rows without a number or a stamp, give the history of single ones."""
+    single = raw_employee_rows(EDGE_ROWS)
+    single += [(None, *single[0][1:]), (*single[1][:-1], None), (None,) * len(RAW_EMPLOYEES)]
+    plans, write = [], snapshots.write_snapshot
+    monkeypatch.setattr(snapshots, "write_snapshot", lambda df, *to: plans.append(plan(df)) or write(df, *to))
+
+    def history(rows, folder):
+        spark.createDataFrame(rows, RAW_EMPLOYEES).write.parquet(f"{folder}/employees.parquet")
+        return sorted(map(str, jobs.roster_history(spark, str(folder)).collect()))
+
+    twice = history(single * 2, tmp_path / "twice")
+    assert sum(text.count("Exchange hashpartitioning") for text in plans) == 1
+    assert twice == history(single, tmp_path / "single")

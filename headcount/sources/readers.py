employee_csv_stream: read files with the same header together

Symptom: Each delimited file of a batch was looked through and read on its own, so a batch ran many small jobs one after the other.
Evidence: 24 files with 1.9 million rows took 50 jobs with 74 stages, 24 scans in the writing job and 1,220 CPU seconds per GB of input.
Fix: All files of a batch are looked through for line breaks at once, and those with the same header are one scan. If values hold line breaks, each file is still read by itself.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2381 -> 1494 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.89 -> 12.66 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8359 -> 5336 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 77.32 -> 76.02 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 2090 -> 1659 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.88 -> 12.65 GB, longest task 18 -> 32 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -8,7 +8,9 @@ column fails the read before any job runs.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +31,7 @@ class MissingColumnsError(ValueError):
     """A required column is absent from the input."""
 
 
-def _rows_span_lines(spark: SparkSession, path: str) -> bool:
+def _rows_span_lines(spark: SparkSession, path: str | list[str]) -> bool:
     """Whether delimited text may hold a row of several lines.
 
     The first line of such a row has an odd number of quotes. Lines of white space alone count too:
@@ -43,7 +45,7 @@ def _rows_span_lines(spark: SparkSession, path: str) -> bool:
 
 
 def csv_scan(
-    spark: SparkSession, path: str, sep: str = ",", multi_line: bool = False
+    spark: SparkSession, path: str | list[str], sep: str = ",", multi_line: bool = False
 ) -> DataFrame:
     """Headered delimited text, every column read as a string (no type inference).
 
@@ -92,7 +94,7 @@ def bind_columns(
 
 
 def _read(
-    spark: SparkSession, path: str, fmt: str, sep: str, multi_line: bool = False
+    spark: SparkSession, path: str | list[str], fmt: str, sep: str, multi_line: bool = False
 ) -> DataFrame:
     if fmt == "parquet":
         return spark.read.parquet(path)
@@ -103,7 +105,7 @@ def _read(
 
 def read_employees(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     fmt: str = "parquet",
     sep: str = ";",
     exported_at: _dt.datetime | str | None = None,
@@ -131,6 +133,23 @@ def read_employees(
     )
 
 
+def read_employee_files(spark: SparkSession, paths: Sequence[str], sep: str = ";") -> DataFrame:
+    """Raw employee rows of delimited files that may each order their columns in their own way.
+
+    All lines are looked through at once, and files with the same header are read together. If
+    values hold line breaks, each file is read by itself, as only those with such values must be
+    read whole.
+    """
+    if _rows_span_lines(spark, list(paths)):
+        files = [read_employees(spark, path, "csv", sep, multi_line=True) for path in paths]
+    else:
+        alike = defaultdict(list)
+        for path in paths:
+            alike[tuple(csv_scan(spark, path, sep).columns)].append(path)
+        files = [read_employees(spark, group, "csv", sep) for group in alike.values()]
+    return reduce(DataFrame.unionByName, files)
+
+
 def read_recruiting_costs(
     spark: SparkSession,
     path: str,

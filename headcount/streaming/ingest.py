@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from headcount.sources import snapshots
-from headcount.sources.readers import read_employees
+from headcount.sources.readers import read_employee_files
 from headcount.sources.typed import type_employees, typed_employee_columns
 from headcount.streaming.sources import with_trigger
 
@@ -53,13 +51,9 @@ def start_delimited_ingest(
     """
 
     def add(batch: DataFrame, number: int) -> None:
-        session = batch.sparkSession
-        files = [
-            read_employees(session, row.path, fmt="csv", sep=sep, multi_line=True)
-            for row in batch.collect()  # at most files_per_batch paths
-        ]
+        files = [row.path for row in batch.collect()]  # at most files_per_batch paths
         if files:
-            rows = type_employees(reduce(DataFrame.unionByName, files))
+            rows = type_employees(read_employee_files(batch.sparkSession, files, sep))
             snapshots.write_snapshot(rows, table_dir, number)
 
     paths = (

@@ -75,6 +75,23 @@ def test_stream_of_files_with_their_own_column_order(spark, tmp_path):
     assert jobs.employee_csv_stream(spark, str(tmp_path)).count() == rows.count()
 
 
+@pytest.mark.parametrize("odd, scans", [(ODD[1:], 5), ([], 2)])
+def test_files_with_the_same_header_are_read_together(spark, tmp_path, odd, scans):
+    """Only values with line breaks make each file a scan of its own; repeats and odd lines stay."""
+    source = [(*r[:-1], r[-1].replace(microsecond=250)) for r in raw_employee_rows((EDGE_ROWS + odd) * 2)]
+    rows = spark.createDataFrame([*source, (None,) * len(RAW_EMPLOYEES)], RAW_EMPLOYEES).coalesce(1)
+    for part, columns in enumerate((RAW_EMPLOYEE_COLUMNS, RAW_EMPLOYEE_COLUMNS[::-1]) * 2):
+        write(rows.select(*columns), tmp_path / f"{part}", ";")
+    text = next((tmp_path / "0").glob("*.csv")).read_bytes()
+    (tmp_path / "0" / "ends.csv").write_bytes(text.replace(b"\n", b"\r\n", 3))  # made up: two kinds of line ends
+    files = sorted(map(str, tmp_path.glob("*/*.csv")))
+    read = readers.read_employee_files(spark, files)
+    assert read._jdf.queryExecution().executedPlan().toString().count("FileScan csv") == scans
+    alone = [readers.read_employees(spark, f, "csv", multi_line=True).collect() for f in files]
+    assert sorted(map(str, read.collect())) == sorted(map(str, sum(alone, [])))
+    assert len(alone[1]) == rows.count()
+
+
 def test_streams_name_a_missing_column(spark, tmp_path):
     rows = employees(spark).drop("status")
     write(rows, tmp_path / "text" / "employees.csv", ";")

@@ -4,6 +4,9 @@ Each function takes typed tables (see `headcount.sources.typed`) and returns a l
 Calling a report launches no Spark job. Aggregations are decomposable (min, max, mean, count),
 so Spark combines them map-side before the shuffle and heavily repeated keys (a department
 holding half the rows, one position holding a tenth) cost no more than any other key.
+
+Some reports start from the same aggregate of the employees. They also take it as `measures`, so
+that it is worked out once for all of them (see `MEASURES`).
 """
 
 from __future__ import annotations
@@ -39,9 +42,18 @@ from headcount.schemas import (
 GRID_BANDS = ("annual_min", "annual_mid", "annual_max")
 
 
-def pay_by_gender(employees: DataFrame) -> DataFrame:
+def measures_by_gender(employees: DataFrame) -> DataFrame:
+    """Pay range and mean contract days per lower-cased sex, for the reports that show either."""
+    days = F.avg(contract_days()).alias("avg_contract_days")
+    sexes = [gender("sex").alias("gender")]
+    return range_stats(employees, sexes, "pay_rate", mean_scale=2, others=[days])
+
+
+def pay_by_gender(employees: DataFrame, measures: DataFrame | None = None) -> DataFrame:
     """Minimum, mean (half-even at 2 decimals) and maximum pay per lower-cased sex."""
-    return range_stats(employees, [gender("sex").alias("gender")], "pay_rate", mean_scale=2)
+    if measures is None:
+        measures = measures_by_gender(employees)
+    return measures.select("gender", "min_pay", "avg_pay", "max_pay")
 
 
 def tenure_by_department(
@@ -135,11 +147,11 @@ def cost_per_hire(
     )
 
 
-def contract_days_by_gender(employees: DataFrame) -> DataFrame:
+def contract_days_by_gender(employees: DataFrame, measures: DataFrame | None = None) -> DataFrame:
     """Mean signed days from hire to termination per lower-cased sex; no leavers gives null."""
-    return employees.groupBy(gender("sex").alias("gender")).agg(
-        F.avg(contract_days()).alias("avg_contract_days")
-    )
+    if measures is None:
+        measures = measures_by_gender(employees)
+    return measures.select("gender", "avg_contract_days")
 
 
 def exit_counts(employees: DataFrame, not_exits: Sequence[str] = NOT_AN_EXIT) -> DataFrame:
@@ -176,30 +188,37 @@ def quarterly_costs(costs: DataFrame) -> DataFrame:
 
 
 def pay_by_position(employees: DataFrame) -> DataFrame:
-    """Pay range per position as stored (unrounded mean)."""
-    return range_stats(employees, ["position"], "pay_rate")
+    """Pay range (unrounded mean) and paid headcount per position as stored."""
+    return range_stats(employees, ["position"], "pay_rate", count_values="paid_employees")
 
 
-def pay_vs_salary_grid(employees: DataFrame, grid: DataFrame) -> DataFrame:
+def pay_vs_salary_grid(
+    employees: DataFrame, grid: DataFrame, measures: DataFrame | None = None
+) -> DataFrame:
     """Pay range per position beside each of that position's annual grid bands.
 
     Employees are aggregated per position before the join (one row per position), so the
     join handles positions, not employee rows; Spark picks the join strategy from the sizes.
     """
+    if measures is None:
+        measures = pay_by_position(employees)
     bands = grid.select("position", *GRID_BANDS)
-    return pay_by_position(employees).join(bands, "position").select(
+    return measures.join(bands, "position").select(
         "position", "min_pay", "avg_pay", "max_pay", *GRID_BANDS
     )
 
 
-def positions_off_grid(employees: DataFrame, grid: DataFrame) -> DataFrame:
+def positions_off_grid(
+    employees: DataFrame, grid: DataFrame, measures: DataFrame | None = None
+) -> DataFrame:
     """Pay range and paid headcount for positions with no grid row (null position included).
 
     The anti-join key is the group key, so the aggregate runs first and the join only sees
     one row per position.
     """
-    per_position = range_stats(employees, ["position"], "pay_rate", count_values="paid_employees")
-    return per_position.join(grid.select("position"), "position", "left_anti")
+    if measures is None:
+        measures = pay_by_position(employees)
+    return measures.join(grid.select("position"), "position", "left_anti")
 
 
 def pay_for_cohort(employees: DataFrame, sex_value: str = "Female") -> DataFrame:
@@ -284,6 +303,12 @@ SUITE = (
     ("positions_off_grid", positions_off_grid, ("employees", "salary_grid")),
 )
 
+# Aggregates of the employees, and the reports of the suite that start from them.
+MEASURES = (
+    (measures_by_gender, ("pay_by_gender", "contract_days_by_gender")),
+    (pay_by_position, ("pay_vs_salary_grid", "positions_off_grid")),
+)
+
 
 def pay_within_band(employees: DataFrame, grid: DataFrame) -> DataFrame:
     """Per grid row, how many paid employee rows of its position sit below, within and above

@@ -9,8 +9,8 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from headcount.plans.reports import SUITE
-from headcount.sources.writers import write_table
+from headcount.plans.reports import MEASURES, SUITE
+from headcount.sources.writers import write_table, written
 
 SUITE_RESULT = T.StructType(
     [T.StructField("report", T.StringType(), False), T.StructField("rows", T.LongType(), False)]
@@ -44,14 +44,22 @@ def run_report_suite(
     after a stop replaces each folder whole. Ordered reports are written in their order (the
     part files follow the sort's range partitions). Row counts are read back from the written
     files' metadata, so they describe exactly what was written.
+
+    Aggregates that several reports start from are written first, so the employees are read once
+    for all of these reports.
     """
 
+    def measure(aggregate):
+        return lambda: written(aggregate(inputs["employees"]), aggregate.__name__)
+
+    measured = run_concurrently([measure(aggregate) for aggregate, _ in MEASURES], max_parallel)
+    known = {name: df for (_, names), df in zip(MEASURES, measured) for name in names}
 
     def task(name, report, needs):
         def run():
             path = f"{out_dir.rstrip('/')}/{name}"
-            written = write_table(report(*[inputs[n] for n in needs]), path)
-            return name, written.count()
+            given = {"measures": known[name]} if name in known else {}
+            return name, write_table(report(*[inputs[n] for n in needs], **given), path).count()
 
         return run
 

@@ -7,10 +7,11 @@ import re
 import pytest
 
 from headcount import jobs
-from headcount.plans import roster
+from headcount.plans import reports, roster, suite
 from headcount.schemas import RAW_EMPLOYEES
 from headcount.sources import snapshots
-from tests.fixtures import EDGE_ROWS, raw_employee_rows
+from headcount.sources.typed import type_employees
+from tests.fixtures import EDGE_ROWS, edge_costs, edge_grid, raw_employee_rows
 
 BATCH_JOBS = [
     "employee_parse_audit",
@@ -134,3 +135,26 @@ def test_first_history_run_moves_rows_once(spark, tmp_path, monkeypatch):
     twice = history(single * 2, tmp_path / "twice")
     assert sum(text.count("Exchange hashpartitioning") for text in plans) == 1
     assert twice == history(single, tmp_path / "single")
+
+
+def test_suite_reads_employees_once_for_reports_of_the_same_groups(spark, tmp_path, monkeypatch):
+    """Over rows that come twice and rows without any value, each report is as when run alone."""
+    source = raw_employee_rows(EDGE_ROWS * 2) + [(None,) * len(RAW_EMPLOYEES)] * 2
+    type_employees(spark.createDataFrame(source, RAW_EMPLOYEES)).write.parquet(f"{tmp_path}/typed")
+    employees = spark.read.parquet(f"{tmp_path}/typed")
+    inputs = {"employees": employees, "recruiting_costs": edge_costs(spark), "salary_grid": edge_grid(spark)}
+    readers, write = set(), suite.write_table
+
+    def watched(df, path):
+        if set(employees.inputFiles()) & set(df.inputFiles()):
+            readers.add(path.rsplit("/", 1)[-1])
+        return write(df, path)
+
+    monkeypatch.setattr(suite, "write_table", watched)
+    suite.run_report_suite(spark, inputs, f"{tmp_path}/reports")
+    measured = {name for _, names in reports.MEASURES for name in names}
+    assert len(measured) == 4
+    assert readers == {name for name, _, needs in reports.SUITE if "employees" in needs} - measured
+    for name, report, needs in reports.SUITE:
+        alone = report(*[inputs[n] for n in needs]).collect()
+        assert sorted(map(str, spark.read.parquet(f"{tmp_path}/reports/{name}").collect())) == sorted(map(str, alone))
